@@ -51,3 +51,27 @@ GRID_COUNTS_SQL = """gc AS (
 
 def grid_counts_sql(keys: str) -> str:
     return GRID_COUNTS_SQL.format(keys=keys)
+
+
+# Interpolated quantile edges at k/10 per group {keys} of CTE {src} over column
+# {value} (nulls ignored): CTE ``edges`` with columns {keys}, k, e.
+EDGES_SQL = """ranked AS (
+  SELECT {keys}, {value} AS v, row_number() OVER (PARTITION BY {keys} ORDER BY {value}) - 1 AS r,
+         count(*) OVER (PARTITION BY {keys}) AS n
+  FROM {src} WHERE {value} IS NOT NULL
+), qpos AS (
+  SELECT DISTINCT {keys}, n, k, (k * (n - 1)) // 10 AS lo, (k * (n - 1)) % 10 AS rem
+  FROM ranked CROSS JOIN (SELECT unnest(range(0, 11)) AS k)
+), edges AS (
+  SELECT {qkeys}, q.k, CASE WHEN q.rem = 0 THEN a.v ELSE a.v + (b.v - a.v) * (q.rem / 10.0e0) END AS e
+  FROM qpos q JOIN ranked a ON {ajoin} AND a.r = q.lo
+  LEFT JOIN ranked b ON {bjoin} AND b.r = q.lo + 1
+)"""
+
+
+def edges_sql(src: str, keys: list[str], value: str) -> str:
+    return EDGES_SQL.format(
+        src=src, keys=", ".join(keys), value=value,
+        qkeys=", ".join(f"q.{k}" for k in keys),
+        ajoin=" AND ".join(f"a.{k} = q.{k}" for k in keys),
+        bjoin=" AND ".join(f"b.{k} = q.{k}" for k in keys))
