@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -106,7 +107,10 @@ def exact_quantile_edges(df: DataFrame, keys: Sequence[str], value: str, bins: i
     are ranked with :func:`running_totals`, so no group sits in one task.
     """
     base, keys, constant = _keys_or_constant(df.filter(F.col(value).isNotNull()), keys)
-    counts = base.groupBy(*keys, F.col(value).cast("double").alias("_v")).agg(F.count(F.lit(1)).alias("_w"))
+    # Distinct values with counts are read three times below (range, bucket
+    # totals, ranks); persisting them avoids re-scanning the source each time.
+    counts = base.groupBy(*keys, F.col(value).cast("double").alias("_v")).agg(
+        F.count(F.lit(1)).alias("_w")).persist(StorageLevel.MEMORY_AND_DISK)
     r = running_totals(counts, keys, "_v", ["_w"], descending=False, buckets=buckets)
     n = F.col("total__w")
     start = F.col("cum__w") - F.col("_w")
