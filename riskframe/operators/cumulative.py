@@ -33,6 +33,16 @@ def _keys_or_constant(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, li
     return df.withColumn(_ONE_KEY, F.lit(0)), [_ONE_KEY], True
 
 
+def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Equi-join on ``keys`` where null matches null (a null group is a group)."""
+    renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])
+    cond = None
+    for k in keys:
+        c = F.col(k).eqNullSafe(F.col(f"_r_{k}"))
+        cond = c if cond is None else cond & c
+    return left.join(renamed, cond).drop(*[f"_r_{k}" for k in keys])
+
+
 def running_totals(
     df: DataFrame,
     keys: Sequence[str],
@@ -56,7 +66,7 @@ def running_totals(
     v = F.col(order).cast("double")
     if bounds is None:
         rng = df.groupBy(*keys).agg(F.min(order).cast("double").alias("_lo"), F.max(order).cast("double").alias("_hi"))
-        df = df.join(rng, keys)
+        df = join_on_keys(df, rng, keys)
         lo, hi = F.col("_lo"), F.col("_hi")
     else:
         lo, hi = F.lit(float(bounds[0])), F.lit(float(bounds[1]))
@@ -74,7 +84,7 @@ def running_totals(
         *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"_off_{c}") for c in sums],
         *[F.sum(c).over(whole).alias(f"total_{c}") for c in sums],
     )
-    d = d.join(offsets, keys + ["_b"])
+    d = join_on_keys(d, offsets, keys + ["_b"])
     ordered = F.col(order).desc() if descending else F.col(order).asc()
     inside = Window.partitionBy(*keys, "_b").orderBy(ordered, *tiebreak).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
