@@ -51,7 +51,7 @@ def numeric_psi(baseline: DataFrame, current: DataFrame, by: Sequence[str] = (),
         "feature",
         F.when(F.size("_d") > 2, F.slice("_d", 2, F.size("_d") - 2)).otherwise(F.array().cast("array<double>")).alias("_inner"),
         F.greatest(F.size("_d") - 1, F.lit(1)).alias("_nb"),
-    )
+    ).cache()  # one row per feature, read by three branches below
 
     def binned(df: DataFrame) -> DataFrame:
         v = F.col("value")

@@ -35,8 +35,9 @@ def missingness(df: DataFrame) -> DataFrame:
                   *[F.count_if(missing(f)).alias(f.name) for f in df.schema.fields])
     names = [f.name for f in df.schema.fields]
     long = wide.unpivot(["_n"], names, "column_name", "null_count")
+    # One row per column: a single-partition sort needs no sampling pass.
     return long.select("column_name", "null_count",
-                       (F.col("null_count") / F.col("_n")).alias("null_share")).orderBy(
+                       (F.col("null_count") / F.col("_n")).alias("null_share")).coalesce(1).sortWithinPartitions(
         F.desc("null_share"), "column_name")
 
 

@@ -75,7 +75,10 @@ def _report(base: DataFrame, cur: DataFrame, by=()) -> DataFrame:
 def psi_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Drift report over every loan column: PSI by column type and a status label, worst first."""
     base, cur = _periods(spark, base_dir)
-    return _report(base, cur).select("feature", "kind", "psi", "status").orderBy(F.desc("psi"), "feature")
+    # One row per column: sorting inside a single partition avoids the sampling
+    # pass (and re-execution of the whole plan) that a global sort would run.
+    return _report(base, cur).select("feature", "kind", "psi", "status").coalesce(1).sortWithinPartitions(
+        F.desc("psi"), "feature")
 
 
 def shocked(loans: DataFrame, scenarios: list, seed: int = 42) -> DataFrame:
