@@ -35,11 +35,15 @@ def build_session(master: str | None = None, app: str = "riskframe", conf: dict
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    A cluster names a shared folder there. Only when it is unset (a laptop or a
-    test) do we fall back to a fresh folder of our own and register it.
+    A cluster names a shared folder there. Only when it is unset in local mode
+    (a laptop or a test) do we fall back to a fresh folder of our own and
+    register it; on a cluster a machine-local folder would be lost with its
+    executor, so an unset setting is an error there.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir must name a folder shared by the cluster")
         path = tempfile.mkdtemp(prefix="riskframe-ckpt-")
         spark.conf.set("spark.checkpoint.dir", path)
     if spark.sparkContext.getCheckpointDir() is None:

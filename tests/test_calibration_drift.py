@@ -72,6 +72,37 @@ def test_isotonic_matches_single_pass_pava_and_interpolates(spark):
     assert got[2.0] == pytest.approx(expected[-1][0] / expected[-1][1])
 
 
+def test_isotonic_lookup_matches_numpy_interp(spark):
+    rng = np.random.default_rng(5)
+    fit_rows = []
+    for g in (1, 2):
+        x = np.round(rng.random(400), 3)
+        y = (rng.random(400) < x ** g).astype(int)
+        fit_rows += [(g, int(a), float(b)) for a, b in zip(y, x)]
+    blocks = cal.fit_isotonic(spark.createDataFrame(fit_rows, "g int, y int, p double"), ["g"]).cache()
+    knots = {}
+    for r in blocks.collect():
+        knots.setdefault(r["g"], set()).update({(r["x_first"], r["value"]), (r["x_last"], r["value"])})
+    probes = []
+    for g in (1, 2):
+        xs = sorted(k[0] for k in knots[g])
+        # every knot, points between knots, the ends, outside values and many repeats of one score
+        probes += [(g, v) for v in xs] + [(g, float(v)) for v in rng.random(300)]
+        probes += [(g, -0.5), (g, 1.5), (g, 0.0), (g, 1.0)] + [(g, 0.4242)] * 50
+    probes += [(1, None), (3, 0.5)]  # a null score, and a group that has no fit
+    df = spark.createDataFrame([(i, g, p) for i, (g, p) in enumerate(probes)], "id int, g int, p double")
+    got = {r["id"]: r["calibrated"] for r in cal.apply_isotonic(df, blocks, ["g"], buckets=4).collect()}
+    assert len(got) == len(probes) - 1
+    for i, (g, p) in enumerate(probes):
+        if g == 3:
+            assert i not in got
+        elif p is None:
+            assert got[i] is None
+        else:
+            kx, kv = zip(*sorted(knots[g]))
+            assert got[i] == pytest.approx(float(np.interp(p, kx, kv)), abs=1e-12)
+
+
 def test_base_rate_offset_hits_target(spark):
     rng = np.random.default_rng(2)
     p = np.round(rng.random(500), 4)
