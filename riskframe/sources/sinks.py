@@ -36,6 +36,23 @@ def versions(spark: SparkSession, path: str) -> list[int]:
     return sorted(out)
 
 
+def bucket_versions(spark: SparkSession, path: str, below: int | None = None,
+                    column: str = "bucket") -> dict[int, int]:
+    """For a table stored as ``<path>/v=<n>/<column>=<b>/``, the latest complete
+    version holding each bucket: ``{bucket: version}``, versions < ``below``."""
+    fs, root = _fs(spark, path)
+    jvm = spark.sparkContext._jvm
+    out: dict[int, int] = {}
+    for v in versions(spark, path):
+        if below is not None and v >= below:
+            continue
+        for status in fs.listStatus(jvm.org.apache.hadoop.fs.Path(root, f"v={v}")):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith(f"{column}="):
+                out[int(name[len(column) + 1:])] = v
+    return out
+
+
 def read_latest(spark: SparkSession, path: str) -> DataFrame | None:
     v = versions(spark, path)
     return spark.read.parquet(f"{path}/v={v[-1]}") if v else None

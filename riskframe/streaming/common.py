@@ -1,5 +1,5 @@
 """Helpers shared by the streaming jobs: stream sources over table paths and
-idempotent per-batch merges into versioned Parquet tables."""
+idempotent per-batch merges into hash-bucketed, versioned Parquet tables."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riskframe.sources.sinks import read_latest, versions
+from riskframe.sources.sinks import bucket_versions
 
 
 def stream_source(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int | None = None):
@@ -40,25 +40,49 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return df.groupBy(*keys).agg(F.max(packed).alias("_r")).select(*[F.col(f"_r.{c}").alias(c) for c in cols])
 
 
+BUCKET = "bucket"
+DEFAULT_BUCKETS = 64
+
+
+def key_bucket(keys: Sequence[str], buckets: int) -> F.Column:
+    """The hash bucket of a key, in [0, buckets)."""
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+
+
 def merge_batch(spark: SparkSession, batch: DataFrame, path: str, batch_id: int, keys: Sequence[str],
-                order: Sequence[str], partition_by: Sequence[str] = ()) -> None:
-    """Merge one micro-batch into the versioned table at ``path``: version
-    ``batch_id`` = latest earlier version + batch, keeping per key the row with
-    the greatest ``order``. A replayed batch rewrites the same version from the
-    same inputs, so restarts neither lose nor repeat rows."""
-    earlier = [v for v in versions(spark, path) if v < batch_id]
+                order: Sequence[str], partition_by: Sequence[str] = (), buckets: int = DEFAULT_BUCKETS) -> None:
+    """Merge one micro-batch into the table at ``path``, keeping per key the
+    row with the greatest ``order``.
+
+    The table is split into ``buckets`` hash buckets of the key, stored as
+    ``<path>/v=<batch>/bucket=<b>/``. A batch rewrites only the buckets its keys
+    fall in: each touched bucket's latest earlier version plus the batch rows
+    of that bucket. A replayed batch rewrites the same version from the same
+    inputs, so restarts neither lose nor repeat rows; a version without its
+    ``_SUCCESS`` marker is never read.
+    """
+    batch = batch.withColumn(BUCKET, key_bucket(keys, buckets)).persist()
+    # At most ``buckets`` values reach the driver.
+    touched = sorted(r[0] for r in batch.select(BUCKET).distinct().collect())
+    if not touched:
+        batch.unpersist()
+        return
+    latest = bucket_versions(spark, path, below=batch_id, column=BUCKET)
+    prior = [f"{path}/v={latest[b]}/{BUCKET}={b}" for b in touched if b in latest]
     combined = batch
-    if earlier:
-        combined = spark.read.parquet(f"{path}/v={earlier[-1]}").select(*batch.columns).unionByName(batch)
+    if prior:
+        old = spark.read.option("basePath", path).parquet(*prior)
+        combined = old.select(*[F.col(f.name).cast(f.dataType) for f in batch.schema.fields]).unionByName(batch)
     merged = latest_per_key(combined, keys, order)
-    writer = merged.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(f"{path}/v={batch_id}")
+    merged.write.mode("overwrite").partitionBy(BUCKET, *partition_by).parquet(f"{path}/v={batch_id}")
+    batch.unpersist()
 
 
-def read_table(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    latest = read_latest(spark, path)
-    if latest is None:
-        raise ValueError(f"no complete version under {path}")
-    return latest.select(*columns)
+def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The current table: every bucket at its latest complete version, with
+    the columns and types of ``schema`` (empty before the first merge)."""
+    latest = bucket_versions(spark, path, column=BUCKET)
+    if not latest:
+        return spark.createDataFrame([], schema)
+    df = spark.read.option("basePath", path).parquet(*[f"{path}/v={v}/{BUCKET}={b}" for b, v in sorted(latest.items())])
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])

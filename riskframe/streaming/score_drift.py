@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from riskframe.operators.cumulative import exact_quantile_edges
 from riskframe.operators.drift import EPS, status
@@ -60,11 +61,12 @@ def run_drift(spark: SparkSession, source: str, validation: DataFrame, table: st
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         merge_batch(spark, batch.withColumn("_batch", F.lit(batch_id)), table, batch_id,
-                    ["run_id", "day", "bin"], ["_batch"])
+                    ["run_id", "day", "bin"], ["_batch"], buckets=4)
 
     q = (counts.writeStream.outputMode("update").foreachBatch(merge).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
     q.awaitTermination()
-    result = psi_by_day(read_table(spark, table, ["run_id", "day", "bin", "n"]), shares)
+    stored = T.StructType([counts.schema[c] for c in ("run_id", "day", "bin", "n")])
+    result = psi_by_day(read_table(spark, table, stored), shares)
     edges.unpersist()
     return result

@@ -31,7 +31,11 @@ def classify(batch: DataFrame, loans: DataFrame) -> DataFrame:
 
 
 def run_ingest(spark: SparkSession, source: str, loans: DataFrame, table: str, quarantine: str,
-               checkpoint: str, files_per_batch: int | None = 1) -> DataFrame:
+               checkpoint: str, files_per_batch: int | None = 1, buckets: int = 4) -> DataFrame:
+    """Process everything available in ``source`` into ``table`` and return it.
+
+    The table is partitioned by run and split; ``buckets`` key buckets inside
+    each of those partitions bound what a micro-batch rewrites."""
     stream = stream_source(spark, source, MODEL_SCORES, files_per_batch)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -39,10 +43,10 @@ def run_ingest(spark: SparkSession, source: str, loans: DataFrame, table: str, q
         rows.filter(F.col("reason").isNotNull()).withColumn("batch_id", F.lit(batch_id)).write.mode(
             "overwrite").parquet(f"{quarantine}/batch={batch_id}")
         merge_batch(spark, rows.filter(F.col("reason").isNull()).select(*COLUMNS), table, batch_id,
-                    ["score_id"], ["ingested_at"], partition_by=["run_id", "split"])
+                    ["score_id"], ["ingested_at"], partition_by=["run_id", "split"], buckets=buckets)
         rows.unpersist()
 
     q = (stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
     q.awaitTermination()
-    return read_table(spark, table, COLUMNS)
+    return read_table(spark, table, MODEL_SCORES)

@@ -18,14 +18,14 @@ COLUMNS = [f.name for f in LOAN_BOOK.fields]
 
 
 def run_upsert(spark: SparkSession, source: str, table: str, checkpoint: str,
-               files_per_batch: int | None = 1) -> DataFrame:
+               files_per_batch: int | None = 1, buckets: int = 64) -> DataFrame:
     """Process everything available in ``source`` into ``table`` and return it."""
     stream = stream_source(spark, source, LOAN_BOOK, files_per_batch)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(spark, nan_to_null(batch), table, batch_id, ["loan_id"], ["loaded_at"])
+        merge_batch(spark, nan_to_null(batch), table, batch_id, ["loan_id"], ["loaded_at"], buckets=buckets)
 
     q = (stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
     q.awaitTermination()
-    return read_table(spark, table, COLUMNS)
+    return read_table(spark, table, LOAN_BOOK)
