@@ -17,14 +17,38 @@ from riskframe.operators.scoring import scored_rows
 from riskframe.operators.thresholds import cheapest, grid_counts
 from riskframe.session import work_path
 from riskframe.sources import export
-from riskframe.sources.sinks import upsert_by_key
-from riskframe.sources.tables import LENDER_EXPORT, LoanData, table_path
+from riskframe.sources.sinks import upsert_by_key, versions
+from riskframe.sources.tables import LENDER_EXPORT, LoanData, read_loans_csv, table_path
 
 
 def _out(spark: SparkSession, name: str, base_dir: str, out_dir: str | None) -> str:
     return out_dir or work_path(spark, f"{name}/{hashlib.md5(base_dir.encode()).hexdigest()[:12]}")
 
 
+LOAN_SOURCES = ("csv", "export")
+
+
+def load_loans(spark: SparkSession, source: str, path: str, cache_dir: str, regenerate: bool = False) -> DataFrame:
+    """The typed loan table from a named source, cached as Parquet.
+
+    ``source`` is ``"csv"`` (loan rows as CSV with a header, see
+    :func:`read_loans_csv`) or ``"export"`` (a raw lender export, see
+    :func:`export_ingest`); any other name is an error. The first call writes
+    the cache under ``cache_dir``; later calls read the cache unless
+    ``regenerate`` is set. A cache is used only once its write completed.
+    """
+    if source not in LOAN_SOURCES:
+        raise ValueError(f"unknown loan source {source!r}; expected one of {', '.join(LOAN_SOURCES)}")
+    cache = os.path.join(cache_dir, "v=0")
+    if regenerate or 0 not in versions(spark, cache_dir):
+        if source == "csv":
+            loans = read_loans_csv(spark, path)
+        else:
+            loans = export_ingest(spark, "", out_dir=os.path.join(cache_dir, "export"), export_paths=[path])
+        loans.write.mode("overwrite").parquet(cache)
+    return spark.read.parquet(cache)
+
+
 def export_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                   export_paths: list[str] | None = None) -> DataFrame:
     """Raw lender export to the typed loan table: reads every export file with an

@@ -107,6 +107,31 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
 
 
+# CSV text forms of dates and timestamps; microseconds are kept so a loan
+# table survives a write and read unchanged.
+CSV_DATE = "yyyy-MM-dd"
+CSV_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+
+
+def _csv_formats(io):
+    return (io.option("header", True).option("dateFormat", CSV_DATE)
+            .option("timestampFormat", CSV_TIMESTAMP).option("timestampNTZFormat", CSV_TIMESTAMP))
+
+
+def read_loans_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Loan rows from CSV files with a header line, typed by the declared loan
+    schema. A value that does not parse fails the read instead of turning
+    into a null."""
+    return _csv_formats(spark.read.schema(LOAN_BOOK)).option("mode", "FAILFAST").option(
+        "enforceSchema", False).csv(path)
+
+
+def write_loans_csv(loans: DataFrame, path: str) -> None:
+    """Write a loan table as CSV files with a header, in the text forms that
+    :func:`read_loans_csv` reads."""
+    _csv_formats(loans.write.mode("overwrite")).csv(path)
+
+
 class LoanData:
     """The six tables of one loan-risk data folder."""
 
