@@ -24,6 +24,9 @@ from pyspark.sql import functions as F
 
 DEFAULT_BUCKETS = 256
 _ONE_KEY = "_all"
+# A per-group table (one row per run, feature or column) is broadcast to every
+# task only when a count shows it holds at most this many rows.
+MAX_BROADCAST_ROWS = 100_000
 
 
 def _keys_or_constant(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str], bool]:
@@ -43,6 +46,20 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Data
     return left.join(renamed, cond).drop(*[f"_r_{k}" for k in keys])
 
 
+def small_side(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when it holds at most ``max_rows`` rows.
+
+    Tables keyed by a handful of groups are joined to long tables on that
+    group key; planned as a shuffle join, each group would land in one task.
+    The row count is checked (reading at most ``max_rows + 1`` rows, so cache
+    ``df`` first when it is costly); beyond the bound the join stays a shuffle
+    join and adaptive execution splits the skewed keys.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
+
+
 def running_totals(
     df: DataFrame,
     keys: Sequence[str],

@@ -24,7 +24,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskframe.operators.cumulative import exact_quantile_edges
+from riskframe.operators.cumulative import exact_quantile_edges, small_side
 
 EPS = 1e-6
 
@@ -52,6 +52,7 @@ def numeric_psi(baseline: DataFrame, current: DataFrame, by: Sequence[str] = (),
         F.when(F.size("_d") > 2, F.slice("_d", 2, F.size("_d") - 2)).otherwise(F.array().cast("array<double>")).alias("_inner"),
         F.greatest(F.size("_d") - 1, F.lit(1)).alias("_nb"),
     ).cache()  # one row per feature, read by three branches below
+    edges = small_side(edges)
 
     def binned(df: DataFrame) -> DataFrame:
         v = F.col("value")

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.functions.columns import ratio_or_null
-from riskframe.operators.cumulative import exact_quantile_edges
+from riskframe.operators.cumulative import exact_quantile_edges, small_side
 from riskframe.operators.drift import to_long
 
 # FICO score bands of the letter grades, left-closed lower bounds (G below 640).
@@ -109,6 +109,8 @@ def one_hot_long(df: DataFrame, vocab: DataFrame, columns: Sequence[str], key: s
     """(key, feature, indicator) for every loan and vocabulary entry, feature
     named '<column>_<value>'; unseen or null values give 0 everywhere."""
     long = to_long(df, columns, keep=[key], as_type="string").withColumnRenamed("feature", "column_name")
-    j = long.join(vocab.withColumnRenamed("value", "_v"), "column_name")
+    # Joined on the column name alone: a handful of keys, so the vocabulary
+    # is broadcast once its size is checked.
+    j = long.join(small_side(vocab.withColumnRenamed("value", "_v").cache()), "column_name")
     return j.select(key, F.concat_ws("_", "column_name", "_v").alias("feature"),
                     F.coalesce((F.col("value") == F.col("_v")).cast("int"), F.lit(0)).alias("indicator"))

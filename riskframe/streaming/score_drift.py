@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riskframe.operators.cumulative import exact_quantile_edges
+from riskframe.operators.cumulative import exact_quantile_edges, small_side
 from riskframe.operators.drift import EPS, status
 from riskframe.sources.tables import MODEL_SCORES
 from riskframe.streaming.common import merge_batch, read_table, stream_source
@@ -52,7 +52,7 @@ def psi_by_day(counts: DataFrame, shares: DataFrame) -> DataFrame:
 def run_drift(spark: SparkSession, source: str, validation: DataFrame, table: str, checkpoint: str,
               files_per_batch: int | None = 1) -> DataFrame:
     edges, shares = baseline(validation)
-    edges = edges.cache()
+    edges = small_side(edges.cache())
     stream = stream_source(spark, source, MODEL_SCORES, files_per_batch)
     s = stream.filter(F.col("score").isNotNull() & ~F.isnan("score")).dropDuplicates(["score_id"]).filter(
         F.col("split") == "test")
