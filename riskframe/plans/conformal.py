@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.operators import conformal
+from riskframe.operators.cumulative import small_side
 from riskframe.operators.scoring import scored_rows
 from riskframe.plans.common import SCORED_SQL
 from riskframe.session import work_path
@@ -26,7 +27,7 @@ def _rows(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
 def _sets(spark: SparkSession, base_dir: str, alphas=(ALPHA,)) -> DataFrame:
     calibration, test = _rows(spark, base_dir)
     fit = conformal.conformal_fit(calibration, ["run_id"], alphas)
-    return conformal.prediction_sets(test.join(fit, "run_id"))
+    return conformal.prediction_sets(test.join(small_side(fit.cache()), "run_id"))
 
 
 def conformal_fit(spark: SparkSession, base_dir: str, alpha: float = ALPHA) -> DataFrame:
