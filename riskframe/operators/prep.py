@@ -89,6 +89,16 @@ def fit_mode(fitting: DataFrame, column: str) -> DataFrame:
         F.col("m.v").alias("fill"))
 
 
+def fit_modes(fitting: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """(feature, fill): per text column, the most frequent non-null value (ties
+    to the smallest), for all columns in one grouped aggregate."""
+    long = to_long(fitting, columns, as_type="string").filter(F.col("value").isNotNull())
+    counts = long.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("n"))
+    return counts.groupBy("feature").agg(
+        F.min(F.struct((-F.col("n")).alias("n"), F.col("value").alias("v"))).alias("m")).select(
+        "feature", F.col("m.v").alias("fill"))
+
+
 def fit_scaler(fitting: DataFrame, columns: Sequence[str]) -> DataFrame:
     """(feature, mean, std): population deviation over non-null values, 0 replaced by 1."""
     long = to_long(fitting, columns).filter(F.col("value").isNotNull())

@@ -167,11 +167,9 @@ def design_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
     loans = prep.engineer_features(_loans(spark, base_dir))
     fitting = _fitting(loans)
     filled = prep.fill_from(loans, prep.fit_medians(fitting, prep.NUMERIC_FEATURES), prep.NUMERIC_FEATURES)
-    modes = {}
-    for c in prep.CATEGORICAL_FEATURES:
-        row = prep.fit_mode(fitting, c).first()
-        modes[c] = row["fill"] if row is not None else None
-    filled = filled.withColumns({c: F.coalesce(F.col(c), F.lit(modes[c])) for c in prep.CATEGORICAL_FEATURES})
+    # One row per categorical column reaches the driver.
+    modes = {r["feature"]: r["fill"] for r in prep.fit_modes(fitting, prep.CATEGORICAL_FEATURES).collect()}
+    filled = filled.withColumns({c: F.coalesce(F.col(c), F.lit(modes.get(c))) for c in prep.CATEGORICAL_FEATURES})
     vocab = prep.fit_vocabulary(fitting, prep.CATEGORICAL_FEATURES)
     numeric = to_long(filled, prep.NUMERIC_FEATURES, keep=["loan_id"])
     onehot = prep.one_hot_long(filled, vocab, prep.CATEGORICAL_FEATURES).select(
