@@ -59,11 +59,15 @@ def merge_batch(spark: SparkSession, batch: DataFrame, path: str, batch_id: int,
     fall in: each touched bucket's latest earlier version plus the batch rows
     of that bucket. A replayed batch rewrites the same version from the same
     inputs, so restarts neither lose nor repeat rows; a version without its
-    ``_SUCCESS`` marker is never read.
+    ``_SUCCESS`` marker is never read. Column names ``v`` and ``bucket`` are
+    taken by the folder layout and rejected.
     """
-    batch = batch.withColumn(BUCKET, key_bucket(keys, buckets)).persist()
+    clash = {"v", BUCKET} & set(batch.columns)
+    if clash:
+        raise ValueError(f"columns {sorted(clash)} clash with the table's version and bucket folders")
+    batch = batch.persist()
     # At most ``buckets`` values reach the driver.
-    touched = sorted(r[0] for r in batch.select(BUCKET).distinct().collect())
+    touched = sorted(r[0] for r in batch.select(key_bucket(keys, buckets).alias(BUCKET)).distinct().collect())
     if not touched:
         batch.unpersist()
         return
@@ -73,7 +77,7 @@ def merge_batch(spark: SparkSession, batch: DataFrame, path: str, batch_id: int,
     if prior:
         old = spark.read.option("basePath", path).parquet(*prior)
         combined = old.select(*[F.col(f.name).cast(f.dataType) for f in batch.schema.fields]).unionByName(batch)
-    merged = latest_per_key(combined, keys, order)
+    merged = latest_per_key(combined, keys, order).withColumn(BUCKET, key_bucket(keys, buckets))
     merged.write.mode("overwrite").partitionBy(BUCKET, *partition_by).parquet(f"{path}/v={batch_id}")
     batch.unpersist()
 

@@ -9,6 +9,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from riskframe.sources.tables import LOAN_BOOK
 from riskframe.streaming.upsert import run_upsert
@@ -69,3 +70,33 @@ def test_restart_and_replay_give_the_latest_row_per_loan(spark, odd_dir):
             else:
                 assert have == want
     shutil.rmtree(work)
+
+
+def test_bucketed_merge_reads_latest_complete_versions_only(spark):
+    from pyspark.sql import types as T
+
+    from riskframe.streaming.common import merge_batch, read_table
+
+    schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("t", T.LongType()),
+                           T.StructField("val", T.StringType())])
+    work = tempfile.mkdtemp(prefix="bucket-test-")
+    table = os.path.join(work, "table")
+    first = spark.createDataFrame([(k, 1, f"a{k}") for k in range(20)], schema)
+    merge_batch(spark, first, table, 0, ["k"], ["t"], buckets=8)
+    # A later batch touches two keys; one of them arrives with an older time.
+    second = spark.createDataFrame([(3, 2, "b3"), (5, 0, "old5")], schema)
+    merge_batch(spark, second, table, 1, ["k"], ["t"], buckets=8)
+    touched = [d for d in os.listdir(os.path.join(table, "v=1")) if d.startswith("bucket=")]
+    assert 1 <= len(touched) <= 2
+    # A crashed write leaves a version without its _SUCCESS marker: never read.
+    spark.createDataFrame([(k, 9, "torn") for k in range(20)], schema).write.parquet(
+        os.path.join(table, "v=2", "bucket=0"))
+    got = {r["k"]: (r["t"], r["val"]) for r in read_table(spark, table, schema).collect()}
+    assert len(got) == 20
+    assert got[3] == (2, "b3") and got[5] == (1, "a5")
+    assert all(v == (1, f"a{k}") for k, v in got.items() if k not in (3,))
+    # Names taken by the folder layout are refused.
+    clash = spark.createDataFrame([(1, 1, "x")], "k long, t long, v string")
+    with pytest.raises(ValueError):
+        merge_batch(spark, clash, os.path.join(work, "other"), 0, ["k"], ["t"])
+    shutil.rmtree(work)
