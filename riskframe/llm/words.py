@@ -44,7 +44,7 @@ def mixed(x: np.ndarray) -> np.ndarray:
 _BYTE_VALUES = mixed(np.frombuffer(bytes(range(256)).lower(), np.uint8).astype(np.uint64) + np.uint64(1))
 
 
-def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
+def power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     global _powers, _inverses
     if len(_powers) < n:
         def table(base: np.uint64) -> np.ndarray:
@@ -86,7 +86,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray) -> t
     inside[1:-1] = in_word[data]
     starts = np.flatnonzero(inside[1:-1] & (~inside[:-2] | cut[:-1]))
     ends = np.flatnonzero(inside[1:-1] & (~inside[2:] | cut[1:])) + 1
-    powers, inverses = _power_tables(n + 1)
+    powers, inverses = power_tables(n + 1)
     sums = np.zeros(n + 1, np.uint64)
     np.cumsum(_BYTE_VALUES[data] * powers[:n], out=sums[1:])
     return starts, ends, mixed((sums[ends] - sums[starts]) * inverses[starts]), np.searchsorted(starts, offsets)
