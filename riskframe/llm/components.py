@@ -1,4 +1,4 @@
-"""Connected components of a table of links."""
+"""What several operators need: written tables, groups of links, and rows brought together in units."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -79,3 +80,19 @@ def components(links: DataFrame) -> DataFrame:
         labels = (labels.join(step.select(F.col("id").alias("component"), "to"), "component", "left")
                   .select("id", F.coalesce("to", "component").alias("component")))
     return labels
+
+
+def whole_units(batches: Iterator[pa.RecordBatch], unit: str = "unit") -> Iterator[pa.Table]:
+    """The rows of each unit as one table, from batches that are sorted by the column ``unit``."""
+    held: list[pa.Table] = []
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        of = table.column(unit).to_numpy()
+        starts = np.concatenate(([0], np.flatnonzero(of[1:] != of[:-1]) + 1, [len(of)])) if len(of) else np.zeros(1, int)
+        for a, b in zip(starts[:-1].tolist(), starts[1:].tolist()):
+            if held and held[-1].column(unit)[-1].as_py() != of[a]:
+                yield pa.concat_tables(held)
+                held = []
+            held.append(table.slice(a, b - a))
+    if held:
+        yield pa.concat_tables(held)

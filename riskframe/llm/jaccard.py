@@ -25,12 +25,11 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskframe.llm.components import Forest, components, saved
+from riskframe.llm.components import Forest, components, saved, whole_units
 from riskframe.llm.words import NOT_SPACE, mixed, sequence_hashes, slices, word_hashes
 from riskframe.operators.cumulative import small_side
 
@@ -231,7 +230,7 @@ class SignatureTree:
 
 def _links_in_blocks(candidates: DataFrame, width: int, percent: int) -> DataFrame:
     """Links among ``candidates`` (unit, id, text), found unit by unit."""
-    def linked(rows: list[pa.Table]) -> pa.RecordBatch | None:
+    def linked(rows: list[pa.Table]) -> pa.RecordBatch:
         table = pa.concat_tables(rows)
         sets = list(ngram_sets(table.column("text"), width))
         ids = table.column("id").to_numpy()
@@ -241,17 +240,11 @@ def _links_in_blocks(candidates: DataFrame, width: int, percent: int) -> DataFra
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Units come one after another; small ones share a tree, and none is torn apart.
         held: list[pa.Table] = []
-        count = 0
-        for batch in batches:
-            table = pa.Table.from_batches([batch])
-            unit = table.column("unit").to_numpy()
-            starts = np.concatenate(([0], np.flatnonzero(unit[1:] != unit[:-1]) + 1, [len(unit)]))
-            for a, b in zip(starts[:-1].tolist(), starts[1:].tolist()):
-                if held and count >= BLOCK_ROWS // 4 and held[-1].column("unit")[-1].as_py() != unit[a]:
-                    yield linked(held)
-                    held, count = [], 0
-                held.append(table.slice(a, b - a))
-                count += b - a
+        for unit in whole_units(batches):
+            if sum(map(len, held)) + len(unit) > BLOCK_ROWS // 2 and held:
+                yield linked(held)
+                held = []
+            held.append(unit)
         if held:
             yield linked(held)
 

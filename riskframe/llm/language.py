@@ -26,11 +26,11 @@ from riskframe.llm.pieces import LETTER, SLICE_BYTES, character_classes
 from riskframe.llm.words import mixed, power_tables, slices
 
 # Labelled texts that a model is fitted on, and the words taken from them at most.
-SAMPLE_TEXTS = 600
-SAMPLE_WORDS = 300_000
+SAMPLE_TEXTS = 400
+SAMPLE_WORDS = 100_000
 FEATURE_BITS = 18
 PASSAGE_WORDS = 40
-ROUNDS = 40
+ROUNDS = 25
 UNKNOWN = "und"
 
 
@@ -66,25 +66,24 @@ def range_hashes(codes: np.ndarray):
     return lambda a, b: mixed((sums[b] - sums[a]) * inverses[a])
 
 
-def word_features(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Feature numbers of the words, word after word, and where each word's begin."""
+def word_features(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Kind by kind, (word numbers in order, feature numbers): a word may have none or several of a kind."""
+    def numbered(hashes: np.ndarray, kind: int) -> np.ndarray:
+        return ((hashes + np.uint64(kind)) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - FEATURE_BITS)).astype(np.int64)
+
     sizes = ends - starts
     hashed = range_hashes(codes)
     words = np.arange(len(starts))
-    parts = [(words, hashed(starts, ends), 0)]
+    yield words, numbered(hashed(starts, ends), 0)
     for k in (1, 2, 3):
-        long = sizes >= k
-        parts.append((words[long], hashed(starts[long], starts[long] + k), k))
-        parts.append((words[long], hashed(ends[long] - k, ends[long]), 3 + k))
+        long = words[sizes >= k]
+        yield long, numbered(hashed(starts[long], starts[long] + k), k)
+        yield long, numbered(hashed(ends[long] - k, ends[long]), 3 + k)
     for k in (2, 3):
         count = np.maximum(sizes - k + 1, 0)
         of = np.repeat(words, count)
-        at = starts[of] + np.arange(len(of)) - np.repeat(np.cumsum(count) - count, count)
-        parts.append((of, hashed(at, at + k), 5 + k))
-    of = np.concatenate([p[0] for p in parts])
-    features = np.concatenate([mixed(h + np.uint64(kind)) & np.uint64((1 << FEATURE_BITS) - 1) for _, h, kind in parts]).astype(np.int64)
-    order = np.argsort(of, kind="stable")
-    return features[order], np.searchsorted(of[order], words)
+        at = np.arange(len(of)) + np.repeat(starts - np.cumsum(count) + count, count)
+        yield of, numbered(hashed(at, at + k), 5 + k)
 
 
 def run_chain(emission: np.ndarray, fresh: np.ndarray, transition: np.ndarray) -> np.ndarray:
@@ -100,13 +99,17 @@ def run_chain(emission: np.ndarray, fresh: np.ndarray, transition: np.ndarray) -
     pad = pieces * steps - n
     e = np.concatenate((emission, np.ones((pad, k), emission.dtype))).reshape(pieces, steps, k)
     new = np.concatenate((fresh, np.zeros(pad, bool))).reshape(pieces, steps)
-    effect = np.broadcast_to(np.eye(k, dtype=emission.dtype), (pieces, k, k)).copy()
+    e, new = np.ascontiguousarray(e.swapaxes(0, 1)), new.T
+    effect = np.tile(np.eye(k, dtype=emission.dtype), (pieces, 1))  # k rows for each piece
+    whole = np.ones(k, emission.dtype)
     for t in range(steps):
         effect = effect @ transition
-        if new[:, t].any():
-            effect[new[:, t]] = 1
-        effect *= e[:, t, None, :]
-        effect /= effect.sum((1, 2), keepdims=True)
+        if new[t].any():
+            effect.reshape(pieces, k, k)[new[t]] = 1
+        effect = effect.reshape(pieces, k, k) * e[t, :, None, :]
+        effect /= (effect.reshape(-1, k) @ whole).reshape(pieces, k).max(1)[:, None, None]
+        effect = effect.reshape(-1, k)
+    effect = effect.reshape(pieces, k, k)
     enters = np.empty((pieces, k), emission.dtype)
     v = np.full(k, 1 / k, emission.dtype)
     for p in range(pieces):
@@ -116,10 +119,16 @@ def run_chain(emission: np.ndarray, fresh: np.ndarray, transition: np.ndarray) -
     out = np.empty_like(e)
     v = enters
     for t in range(steps):
-        v = np.where(new[:, t, None], 1, v @ transition) * e[:, t]
-        v /= v.sum(1, keepdims=True)
-        out[:, t] = v
-    return out.reshape(-1, k)[:n]
+        v = v @ transition
+        v[new[t]] = 1
+        v *= e[t]
+        v /= (v @ whole)[:, None]
+        out[t] = v
+    return out.swapaxes(0, 1).reshape(-1, k)[:n]
+
+
+def softened(scores: np.ndarray) -> np.ndarray:
+    return np.maximum(np.exp(scores - scores.max(1, keepdims=True)), 1e-12)
 
 
 class LanguageField:
@@ -130,9 +139,15 @@ class LanguageField:
         self.weights = np.zeros((1 << FEATURE_BITS, len(languages)), np.float32)
         self.transitions = np.eye(len(languages), dtype=np.float32) * 3
 
-    def _emissions(self, features: np.ndarray, begins: np.ndarray) -> np.ndarray:
-        scores = np.add.reduceat(self.weights[features], begins, 0) if len(begins) else np.zeros((0, len(self.languages)), np.float32)
-        return np.maximum(np.exp(scores - scores.max(1, keepdims=True)), 1e-12) if len(scores) else scores
+    def _emissions(self, codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """What the looks of each word say for each language, up to a factor."""
+        scores = np.zeros((len(starts), len(self.languages)), np.float32)
+        for words, features in word_features(codes, starts, ends):
+            if len(words):
+                first = np.flatnonzero(np.concatenate(([True], words[1:] != words[:-1])))
+                found = self.weights[features]
+                scores[words[first]] += np.add.reduceat(found, first, 0) if len(first) < len(words) else found
+        return softened(scores)
 
     def _both_ways(self, emission: np.ndarray, fresh: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Forward vectors, backward vectors with the word's own emission, and the words' probabilities."""
@@ -166,11 +181,12 @@ class LanguageField:
         truth = known[row[order]]
         distinct, where, word = np.unique(hashes[order], return_index=True, return_inverse=True)
         where = order[where]
-        features, begins = word_features(codes, starts[where], ends[where])
-        counts = np.diff(np.append(begins, len(features)))
+        word_of, features = map(np.concatenate, zip(*word_features(codes, starts[where], ends[where])))
         by_feature = np.argsort(features, kind="stable")
         used, used_at = np.unique(features[by_feature], return_index=True)
-        word_of = np.repeat(np.arange(len(distinct)), counts)[by_feature]
+        word_of, features = word_of[by_feature], features[by_feature]
+        order_of = np.argsort(word_of, kind="stable")
+        word_first = np.searchsorted(word_of[order_of], np.arange(len(distinct)))
         fresh = np.arange(len(order)) % (8 * PASSAGE_WORDS) == 0
         k, n = len(self.languages), len(order)
         pairs = np.zeros((k, k))
@@ -180,7 +196,7 @@ class LanguageField:
         by_word = np.argsort(word, kind="stable")
         word_at = np.searchsorted(word[by_word], np.arange(len(distinct)))
         for step in range(1, rounds + 1):
-            emission = self._emissions(features, begins)[word]
+            emission = softened(np.add.reduceat(self.weights[features[order_of]], word_first, 0))[word]
             forward, backward, each = self._both_ways(emission, fresh)
             error = -each
             error[np.arange(n), truth] += 1
@@ -206,7 +222,7 @@ class LanguageField:
             out = np.zeros((end - first, len(self.languages)))
             if len(starts):
                 _, where, word = np.unique(hashes, return_index=True, return_inverse=True)
-                emission = self._emissions(*word_features(codes, starts[where], ends[where]))[word]
+                emission = self._emissions(codes, starts[where], ends[where])[word]
                 fresh = np.zeros(len(starts) + 1, bool)
                 fresh[at] = True
                 full = at[1:] > at[:-1]

@@ -53,3 +53,19 @@ def benchmark_hits(text, items, window=13):
                     hit.update(range(i, i + size))
                     names.add(str(item))
     return len(words), len(hit), sorted(names)
+
+
+def _luhn(digits):
+    worth = [int(d) * (1 + i % 2) for i, d in enumerate(reversed(digits))]
+    return sum(w - 9 * (w > 9) for w in worth) % 10 == 0
+
+
+def protected_values(text):
+    """[(kind, start, end)] by the plain patterns, kind by kind."""
+    patterns = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda v: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda v: all(int(p) <= 255 for p in v.split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda v: 16 <= len(d := re.sub("[^0-9]", "", v)) <= 19 and _luhn(d)),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda v: 8 <= len(re.sub("[^0-9]", "", v)) <= 15),
+    }
+    return [(kind, m.start(), m.end()) for kind, (p, ok) in patterns.items() for m in re.finditer(p, text or "") if ok(m[0])]
