@@ -27,9 +27,10 @@ BETWEEN = "Ā"
 MOST_PAIRS = 2_000_000
 
 
-def read_ranks(spark, path: str) -> dict[bytes, int]:
+def read_ranks(path: str) -> dict[bytes, int]:
     """Token bytes and ranks of a .tiktoken file: base64 and a number on each line."""
-    return {base64.b64decode(token): int(rank) for token, rank in (line.value.split() for line in spark.read.text(path).collect() if line.value.strip())}
+    with open(path, "rb") as lines:
+        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, filter(bytes.strip, lines))}
 
 
 class BytePairCodec:

@@ -194,8 +194,8 @@ def benchmark_automaton(items: DataFrame, item_id: str = "item_id", text: str =
     return PassageAutomaton(sorted((str(i), t or "") for i, t in rows), window)
 
 
-def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Per row of ``docs``: its key, n_words, n_hit, sorted item ids, and the text without hit spans.
+def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW, key: str = "doc_id", text: str = "text", keep: Sequence[str] = ()) -> DataFrame:
+    """Per row of ``docs``: its key, the columns ``keep``, n_words, n_hit, sorted item ids, and clean_text without hit spans.
 
     Null and empty texts have no words and no hits; their text comes back as
     it was. Repeated rows give repeated results, other columns are left out.
@@ -205,7 +205,7 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW, key:
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(1)
+            texts = batch.column(batch.num_columns - 1)
             n_words, n_hit, names, rest = [], [], [], []
             for row, (words, spans, cuts, items_hit) in enumerate(automaton.value.scan(texts)):
                 n_words.append(words)
@@ -215,11 +215,12 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW, key:
             clean = pa.array(rest, pa.string())
             keep = pa.array([bool(n) for n in n_hit], pa.bool_())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(n_words, pa.int64()), pa.array(n_hit, pa.int64()), pa.array(names, pa.list_(pa.string())), pa.compute.if_else(keep, clean, texts)],
-                [key, "n_words", "n_hit", "items", "clean_text"])
+                [*batch.columns[:-1], pa.array(n_words, pa.int64()), pa.array(n_hit, pa.int64()), pa.array(names, pa.list_(pa.string())), pa.compute.if_else(keep, clean, texts)],
+                [*batch.schema.names[:-1], "n_words", "n_hit", "items", "clean_text"])
 
-    kind = docs.schema[key].dataType.simpleString()
-    return docs.select(key, F.col(text).cast("string").alias("text")).mapInArrow(find, f"`{key}` {kind}, n_words long, n_hit long, items array<string>, clean_text string")
+    kept = docs.select(key, *keep, F.col(text).cast("string").alias("_text"))
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema.fields[:-1])
+    return kept.mapInArrow(find, f"{schema}, n_words long, n_hit long, items array<string>, clean_text string")
 
 
 def _without(text: str, cuts: list[tuple[int, int]]) -> str:
