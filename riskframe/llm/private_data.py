@@ -103,12 +103,17 @@ def revealing_terms(found: DataFrame, docs: DataFrame, key: str, text: str, rule
     only for terms that stand beside one value often enough.
     """
     every = F.explode(F.concat(*[F.col(f"_{k}") for k in KINDS])).alias("s")
-    near = found.select(F.col(text).alias("text"), every).select(
-        F.lower("s.value").alias("value"),
+    near = found.select(F.col(key).alias("key"), F.col(text).alias("text"), every).select(
+        "key", F.lower("s.value").alias("value"),
         F.concat_ws("\n", F.substr("text", F.greatest(F.col("s.start") - BESIDE + 1, F.lit(1)), F.least(F.col("s.start"), F.lit(BESIDE))),
-                    F.substr("text", F.col("s.end") + 1, F.lit(BESIDE))).alias("beside")).distinct()
-    terms = (near.select("value", F.explode(F.array_distinct(F.split(F.lower("beside"), TERM))).alias("term")).where(F.length("term") > 2)
-             .groupBy("value", "term").agg(F.count(F.lit(1)).alias("both")).where(F.col("both") >= rule.contexts))
+                    F.substr("text", F.col("s.end") + 1, F.lit(BESIDE))).alias("beside"))
+    near = (near.groupBy("value", "beside").agg(F.min("key").alias("key"))
+            .select("value", "key", F.explode(F.array_distinct(F.split(F.lower("beside"), TERM))).alias("term")).where(F.length("term") > 2))
+    near = saved(near, "near-terms")
+    # A term that stands beside other values in too many documents can't reach the share, so it needn't be counted in the corpus.
+    least = near.groupBy("term").agg(F.countDistinct("key").alias("least"))
+    terms = (near.groupBy("value", "term").agg(F.count(F.lit(1)).alias("both")).where(F.col("both") >= rule.contexts)
+             .join(least, "term").where(F.col("both") >= F.col("least") * rule.share).select("value", "term", "both"))
     terms = saved(terms, "terms")
     if terms.isEmpty():
         return docs.select(key, F.array().cast("array<string>").alias("terms")).limit(0)
@@ -136,7 +141,7 @@ def find_private_data(docs: DataFrame, key: str = "doc_id", text: str = "text",
     some = F.lit(False)
     for k in KINDS:
         some = some | (F.size(f"_{k}") > 0)
-    found = saved(marked.where(some).select(F.col(text), *[f"_{k}" for k in KINDS]), "protected")
+    found = saved(marked.where(some).select(key, text, *[f"_{k}" for k in KINDS]), "protected")
     terms = revealing_terms(found, docs, key, text, rule).select(F.col(key).alias("_key"), "terms")
     value = F.coalesce(F.col(text), F.lit(""))
     # The terms of a document as one pattern; terms have no signs, so nothing needs escaping.
