@@ -21,10 +21,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.llm.pieces import PieceCodes
+from riskframe.llm.words import small_batches
 
 # No byte is written as this character, so no token reaches over it.
 BETWEEN = "Ā"
-MOST_PAIRS = 2_000_000
+MOST_PAIRS = 200_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -133,7 +134,7 @@ def encode_documents(docs: DataFrame, ranks: Mapping[bytes, int], key: str = "do
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes = PieceCodes(codec.value.encode_pieces)
-        for batch in batches:
+        for batch in small_batches(batches):
             counts, digests, decoded, lists = [], [], [], []
             for ids in codes.ids(batch.column(1)):
                 counts.append(len(ids))

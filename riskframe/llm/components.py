@@ -6,7 +6,6 @@ import uuid
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,16 +41,16 @@ class Forest:
         return a != b
 
 
-def _thinned(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Of each batch of links, stars from the smallest node of each component: fewer links, same components."""
     for links in batches:
-        nodes, at = np.unique(links[["a", "b"]].to_numpy(), return_inverse=True)
+        nodes, at = np.unique(np.concatenate((links.column("a").to_numpy(), links.column("b").to_numpy())), return_inverse=True)
         forest = Forest(len(nodes))
-        for a, b in at.reshape(-1, 2).tolist():
+        for a, b in at.reshape(2, -1).T.tolist():
             forest.join(a, b)
         roots = np.fromiter(map(forest.find, range(len(nodes))), np.int64, len(nodes))
         keep = roots != np.arange(len(nodes))
-        yield pd.DataFrame({"a": nodes[roots[keep]], "b": nodes[keep]})
+        yield pa.RecordBatch.from_arrays([pa.array(nodes[roots[keep]]), pa.array(nodes[keep])], ["a", "b"])
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -64,7 +63,7 @@ def components(links: DataFrame) -> DataFrame:
     minima are aggregated, so a node with very many links is no hot spot.
     """
     schema = "a long, b long"
-    links = saved(links.select("a", "b").where("a <> b").mapInPandas(_thinned, schema).distinct(), "links")
+    links = saved(links.select("a", "b").where("a <> b").mapInArrow(_thinned, schema).distinct(), "links")
     layers = []
     while not links.isEmpty():
         both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -72,7 +71,7 @@ def components(links: DataFrame) -> DataFrame:
         layers.append(step)
         side = lambda name: step.select(F.col("id").alias(name), F.col("to").alias(f"to_{name}"))
         links = saved(links.join(side("a"), "a").join(side("b"), "b").select(F.col("to_a").alias("a"), F.col("to_b").alias("b"))
-                      .where("a <> b").mapInPandas(_thinned, schema).distinct(), "links")
+                      .where("a <> b").mapInArrow(_thinned, schema).distinct(), "links")
     if not layers:
         return links.select(F.col("a").alias("id"), F.col("b").alias("component"))
     labels = layers[0].select("id", F.col("to").alias("component"))

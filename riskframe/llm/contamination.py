@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.llm.words import ALPHANUMERIC, sequence_hashes, slices, word_hashes
+from riskframe.llm.words import ALPHANUMERIC, sequence_hashes, slices, small_batches, word_hashes
 
 WINDOW = 13
 MAX_ITEMS_BYTES = 64 << 20
@@ -204,7 +204,7 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW, key:
     automaton = docs.sparkSession.sparkContext.broadcast(benchmark_automaton(items, window=window))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             texts = batch.column(batch.num_columns - 1)
             n_words, n_hit, names, rest = [], [], [], []
             for row, (words, spans, cuts, items_hit) in enumerate(automaton.value.scan(texts)):

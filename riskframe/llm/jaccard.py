@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.llm.components import Forest, components, saved, whole_units
-from riskframe.llm.words import NOT_SPACE, mixed, sequence_hashes, slices, word_hashes
+from riskframe.llm.words import NOT_SPACE, mixed, sequence_hashes, slices, small_batches, word_hashes
 from riskframe.operators.cumulative import small_side
 
 # Candidates of one block; two blocks at a time are held in a task.
@@ -93,7 +93,7 @@ def set_keys(grams: np.ndarray, percent: int) -> np.ndarray:
 def _described(docs: DataFrame, key: str, text: str, width: int, percent: int) -> DataFrame:
     """Per document: id, set size, two hashes of the whole set, and its keys."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             sizes, one, two, keys = [], [], [], []
             for grams in ngram_sets(batch.column(1), width):
                 sizes.append(len(grams))
@@ -277,7 +277,7 @@ def jaccard_groups(docs: DataFrame, width: int = 5, percent: int = 80, key: str
     units = (texts.select("id", "text", "component", "block", other.alias("other"))
              .select("id", "text", F.length("text").alias("n"),
                      F.xxhash64("component", F.least("block", "other"), F.greatest("block", "other")).alias("unit")))
-    groups = components(_links_in_blocks(units, width, percent))
+    groups = components(saved(_links_in_blocks(units, width, percent), "similar"))
     named = (distinct.select(*same, "id").join(groups, "id", "left")
              .select(*same, F.coalesce("component", "id").alias("component_id")))
     return (described.select("id", *same).join(named, same, "left")

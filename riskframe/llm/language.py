@@ -22,8 +22,8 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.llm.pieces import LETTER, SLICE_BYTES, character_classes
-from riskframe.llm.words import mixed, power_tables, slices
+from riskframe.llm.pieces import LETTER, character_classes
+from riskframe.llm.words import mixed, power_tables, slices, small_batches
 
 # Labelled texts that a model is fitted on, and the words taken from them at most.
 SAMPLE_TEXTS = 400
@@ -217,7 +217,7 @@ class LanguageField:
 
     def shares(self, column: pa.Array) -> Iterator[np.ndarray]:
         """For each text the languages' shares of its words; zeros for a text without letters."""
-        for first, end, data, offsets in slices(column, SLICE_BYTES):
+        for first, end, data, offsets in slices(column):
             codes, starts, ends, hashes, at = letter_words(data, offsets)
             out = np.zeros((end - first, len(self.languages)))
             if len(starts):
@@ -255,7 +255,7 @@ def identify_languages(docs: DataFrame, field: LanguageField, key: str = "doc_id
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = [*model.value.languages, UNKNOWN]
-        for batch in batches:
+        for batch in small_batches(batches):
             found, scores = [], []
             for shares in model.value.shares(batch.column(batch.num_columns - 1)):
                 best = int(shares.argmax()) if shares.any() else -1

@@ -22,8 +22,7 @@ from riskframe.llm.words import mixed, power_tables, slices
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPACE, LETTER, NUMBER, SIGN = range(4)
 # Remembered pieces per Python worker, about 250 bytes each; beyond that it starts afresh.
-MOST_REMEMBERED = 1_000_000
-SLICE_BYTES = 1 << 22
+MOST_REMEMBERED = 300_000
 
 
 @lru_cache(maxsize=1)
@@ -85,7 +84,7 @@ class PieceCodes:
 
     def ids(self, column: pa.Array) -> Iterator[np.ndarray]:
         """The token ids of each text (unsigned 32-bit); null and empty texts have none."""
-        for first, end, data, offsets in slices(column, SLICE_BYTES):
+        for first, end, data, offsets in slices(column):
             text, bounds, hashes, at = split_pieces(data, offsets)
             distinct, where, back = np.unique(hashes, return_index=True, return_inverse=True)
             keys = distinct.tolist()

@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 
 from riskframe.llm.components import saved
 from riskframe.llm.pieces import PieceCodes
+from riskframe.llm.words import small_batches
 
 MAGIC = int.from_bytes(b"packedid", "little")
 BLOCK_IDS = 4096
@@ -145,7 +146,7 @@ def write_token_files(docs: DataFrame, out_dir: str, make_encoder: Callable[[],
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes, writer = PieceCodes(make_encoder()), None
-        for batch in batches:
+        for batch in small_batches(batches):
             keys = batch.column(0).fill_null(NO_KEY).to_pylist()
             if keys and writer is None:
                 files, folder = _opened(out_dir)

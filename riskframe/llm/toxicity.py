@@ -25,8 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.llm.language import letter_words, range_hashes
-from riskframe.llm.pieces import SLICE_BYTES
-from riskframe.llm.words import slices
+from riskframe.llm.words import slices, small_batches
 
 SAMPLE_TEXTS = 4000
 THRESHOLD = 0.3
@@ -101,7 +100,7 @@ class ClauseGrammar:
         """For each text how often each kind of clause occurs in it."""
         ends_clause = np.zeros(0x110000, bool)
         ends_clause[[ord(c) for c in ".!?;:\n|"]] = True
-        for first, end, data, offsets in slices(column, SLICE_BYTES):
+        for first, end, data, offsets in slices(column):
             codes, starts, ends, hashes, at = letter_words(data, offsets)
             found = [Counter() for _ in range(first, end)]
             if len(starts):
@@ -152,7 +151,7 @@ class ClauseGrammar:
         """
         odd = np.uint64(0x9E3779B97F4A7C15)
         seen, between, bad, names = [], [], [], {}
-        for first, end, data, offsets in slices(column, SLICE_BYTES):
+        for first, end, data, offsets in slices(column):
             codes, starts, ends, hashes, at = letter_words(data, offsets)
             row = np.repeat(np.arange(first, end), np.diff(at))
             around = np.concatenate((hashes[:1], hashes[:-1])) * np.uint64(3) + np.concatenate((hashes[1:], hashes[-1:]))
@@ -206,7 +205,7 @@ def score_toxicity(docs: DataFrame, grammar: ClauseGrammar, key: str = "doc_id",
     model = docs.sparkSession.sparkContext.broadcast(grammar)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             found = list(model.value.clauses(batch.column(1)))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(map(model.value.score, found), pa.float64()), pa.array([sorted(c) for c in found], pa.list_(pa.string()))], [key, "score", "clauses"])
 

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 
 # Text is hashed in slices of about this many bytes, so that the working arrays
 # stay small; a longer single text forms a slice of its own.
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 20
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -71,6 +71,13 @@ def slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, in
         first = end
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], column: int = -1) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of one slice of text each, so that results are passed on before the next slice."""
+    for batch in batches:
+        for first, end, _, _ in slices(batch.column(column % batch.num_columns)):
+            yield batch.slice(first, end - first)
+
+
 def word_hashes(data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Start, end and hash of every word, and where each row's words begin (rows + 1 numbers).
 
