@@ -263,9 +263,10 @@ def jaccard_groups(docs: DataFrame, width: int = 5, percent: int = 80, key: str
     """
     described = saved(_described(docs, key, text, width, percent), "sets")
     same = ["h1", "h2", "n"]
-    # One set for all equal ones, with the smallest id.
-    distinct = saved(described.where("n > 0").groupBy(*same).agg(F.min(F.struct("id", "keys")).alias("first")).select(*same, "first.*"), "distinct")
-    candidates = components(_candidate_links(distinct))
+    # One set for all equal ones, with the smallest id. The keys stay where they were written.
+    distinct = saved(described.where("n > 0").groupBy(*same).agg(F.min("id").alias("id")), "distinct")
+    first = described.join(small_side(distinct.select("id"), MAX_BROADCAST_ROWS), "id", "left_semi")
+    candidates = components(_candidate_links(first))
     # Blocks of each group of candidates by a hash of the id, and all pairs of blocks.
     counts = candidates.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     placed = saved(candidates.join(counts, "component").select(
