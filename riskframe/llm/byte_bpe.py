@@ -133,7 +133,7 @@ def encode_documents(docs: DataFrame, ranks: Mapping[bytes, int], key: str = "do
     codec = docs.sparkSession.sparkContext.broadcast(BytePairCodec(ranks))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes = PieceCodes(codec.value.encode_pieces)
+        codes = PieceCodes.of(codec.value)
         for batch in small_batches(batches):
             counts, digests, decoded, lists = [], [], [], []
             for ids in codes.ids(batch.column(1)):

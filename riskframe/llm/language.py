@@ -220,7 +220,7 @@ class LanguageField:
         for first, end, data, offsets in slices(column):
             codes, starts, ends, hashes, at = letter_words(data, offsets)
             out = np.zeros((end - first, len(self.languages)))
-            if len(starts):
+            if len(starts) and self.languages:
                 _, where, word = np.unique(hashes, return_index=True, return_inverse=True)
                 emission = self._emissions(codes, starts[where], ends[where])[word]
                 fresh = np.zeros(len(starts) + 1, bool)

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +22,9 @@ from riskframe.llm.words import mixed, power_tables, slices
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPACE, LETTER, NUMBER, SIGN = range(4)
-# Remembered pieces per Python worker, about 250 bytes each; beyond that it starts afresh.
-MOST_REMEMBERED = 300_000
+# Remembered pieces per Python worker, about 250 bytes each. Beyond that the later half is
+# forgotten: what comes often comes early.
+MOST_REMEMBERED = 400_000
 
 
 @lru_cache(maxsize=1)
@@ -82,6 +84,16 @@ class PieceCodes:
         self.encode = encode
         self.known: dict[int, np.ndarray] = {}
 
+    @classmethod
+    def of(cls, encoder: object) -> PieceCodes:
+        """The memory that goes with ``encoder`` (with a method ``encode_pieces``), made at its first use.
+
+        A broadcast encoder stays in the Python worker from task to task, and its memory with it.
+        """
+        if "codes" not in vars(encoder):
+            vars(encoder)["codes"] = cls(encoder.encode_pieces)
+        return vars(encoder)["codes"]
+
     def ids(self, column: pa.Array) -> Iterator[np.ndarray]:
         """The token ids of each text (unsigned 32-bit); null and empty texts have none."""
         for first, end, data, offsets in slices(column):
@@ -94,7 +106,7 @@ class PieceCodes:
                 for i, ids in zip(new, self.encode([text[bounds[w] : bounds[w + 1]] for w in where[new].tolist()])):
                     found[i] = ids
                 if len(self.known) + len(new) > MOST_REMEMBERED:
-                    self.known.clear()
+                    self.known = dict(islice(self.known.items(), MOST_REMEMBERED // 2))
                 self.known.update((keys[i], found[i]) for i in new)
             sizes = np.fromiter(map(len, found), np.int64, len(found))
             flat = np.concatenate([*found, np.zeros(0, np.uint32)]).astype(np.uint32)

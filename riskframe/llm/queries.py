@@ -14,7 +14,7 @@ from riskframe.llm.contamination import find_passages, is_contaminated, item_dig
 from riskframe.llm.jaccard import jaccard_groups
 from riskframe.llm.language import fit_languages, identify_languages
 from riskframe.llm.page_text import main_text
-from riskframe.llm.token_files import library_encoder, read_token_files, write_token_files
+from riskframe.llm.token_files import LibraryEncoder, read_token_files, write_token_files
 from riskframe.llm.toxicity import THRESHOLD, fit_grammar, score_toxicity
 from riskframe.llm.vectors import near_vectors
 from riskframe.session import work_path
@@ -65,7 +65,7 @@ def packed_token_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     with open(tokenizer_file(TOKENIZER)) as file:
         definition = file.read()
     size = Tokenizer.from_str(definition).get_vocab_size()
-    manifest = write_token_files(_table(spark, sf_dir, "documents"), work_path(spark, f"tokens-{uuid.uuid4().hex}"), library_encoder(definition), size, END_ID)
+    manifest = write_token_files(_table(spark, sf_dir, "documents"), work_path(spark, f"tokens-{uuid.uuid4().hex}"), LibraryEncoder(definition), size, END_ID)
     return read_token_files(manifest)
 
 

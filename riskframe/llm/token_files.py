@@ -20,9 +20,11 @@ task that is run again leaves at most a file that nobody reads.
 
 from __future__ import annotations
 
+import os
 import uuid
 import zlib
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -131,21 +133,22 @@ def _opened(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(path)
 
 
-def write_token_files(docs: DataFrame, out_dir: str, make_encoder: Callable[[], Callable[[Sequence[str]], Sequence[np.ndarray]]],
+def write_token_files(docs: DataFrame, out_dir: str, encoder: object,
                       vocabulary: int, end_id: int | None = None, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Write the token ids of all ``docs`` under ``out_dir`` in ascending key order; return the manifest.
 
-    ``make_encoder`` gives a function from pieces (see ``pieces``) to their ids;
-    it is called once per task. ``end_id`` closes each document. The manifest
+    ``encoder`` has a method ``encode_pieces`` from pieces (see ``pieces``) to
+    their ids, and is sent to every task. ``end_id`` closes each document. The manifest
     has a row per file: path, first_key, n_docs, n_ids, start (ids in all files
     before). Null and empty texts have only the end id; a null key comes first;
     documents that share a key are all written. ``out_dir`` must be a folder
     that all executors share.
     """
     bits = max(1, (vocabulary - 1).bit_length())
+    shared = docs.sparkSession.sparkContext.broadcast(encoder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes, writer = PieceCodes(make_encoder()), None
+        codes, writer = PieceCodes.of(shared.value), None
         for batch in small_batches(batches):
             keys = batch.column(0).fill_null(NO_KEY).to_pylist()
             if keys and writer is None:
@@ -188,16 +191,20 @@ def read_token_files(manifest: DataFrame, key: str = "doc_id") -> DataFrame:
     return files.mapInArrow(read, f"`{key}` long, start long, n_tokens long, ids_crc32 long")
 
 
-def library_encoder(definition: str) -> Callable[[], Callable[[Sequence[str]], list[np.ndarray]]]:
-    """An encoder that runs the ``tokenizers`` library on a tokeniser's JSON definition."""
-    def make() -> Callable[[Sequence[str]], list[np.ndarray]]:
-        import os
+class LibraryEncoder:
+    """Encodes pieces with the ``tokenizers`` library and a tokeniser's JSON definition."""
 
+    def __init__(self, definition: str):
+        self.definition = definition
+
+    def encode_pieces(self, pieces: Sequence[str]) -> list[np.ndarray]:
+        return [np.array(x.ids, np.uint32) for x in self._tokenizer.encode_batch_fast(list(pieces), add_special_tokens=False)]
+
+    @cached_property
+    def _tokenizer(self):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark fills the cores with tasks
         from tokenizers import Tokenizer
 
-        tokenizer = Tokenizer.from_str(definition)
+        tokenizer = Tokenizer.from_str(self.definition)
         tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        return lambda pieces: [np.array(x.ids, np.uint32) for x in tokenizer.encode_batch_fast(list(pieces), add_special_tokens=False)]
-
-    return make
+        return tokenizer
