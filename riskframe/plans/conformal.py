@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from riskframe.operators import conformal
 from riskframe.operators.cumulative import small_side
-from riskframe.operators.scoring import scored_rows
+from riskframe.operators.scoring import clean_scores, scored_rows
 from riskframe.plans.common import SCORED_SQL
-from riskframe.session import work_path
+from riskframe.session import run_path
 from riskframe.sources.tables import LoanData
 
 ALPHA = 0.1
@@ -57,11 +57,20 @@ CONFORMAL_FIT_SQL = f"""WITH {_fit_cte()} SELECT run_id, q_hat, alpha, n_calibra
 
 
 def conformal_sets(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Prediction set per test score: is 'paid' plausible, is 'default', and the set size."""
-    return _sets(spark, base_dir).select("score_id", "run_id", "paid_in_set", "default_in_set", "set_size")
+    """Prediction set per test score: is 'paid' plausible, is 'default', and the set size.
 
+    A set needs no label, so scores of loans that are not in the book have one too.
+    """
+    test = clean_scores(LoanData(spark, base_dir).model_scores(), split="test").withColumnRenamed("score", "p")
+    sets = conformal.prediction_sets(test.join(small_side(conformal_fit(spark, base_dir)), "run_id"))
+    return sets.select("score_id", "run_id", "paid_in_set", "default_in_set", "set_size")
 
-CONFORMAL_SETS_SQL = f"""WITH {_fit_cte()} SELECT score_id, run_id, paid_in_set, default_in_set, set_size FROM sets"""
+
+CONFORMAL_SETS_SQL = f"""WITH {_fit_cte()},
+t AS (SELECT DISTINCT ON (score_id) score_id, run_id, score AS p FROM model_scores WHERE score IS NOT NULL AND split = 'test')
+SELECT score_id, run_id, p <= q_hat AS paid_in_set, 1 - p <= q_hat AS default_in_set,
+       (p <= q_hat)::INT + (1 - p <= q_hat)::INT AS set_size
+FROM t JOIN fit USING (run_id)"""
 
 
 def conformal_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -104,10 +113,11 @@ def conformal_audit(spark: SparkSession, base_dir: str, out_dir: str | None = No
     """Fit thresholds on validation, write the test prediction sets per run, and
     report coverage for the whole run (segment 'all') and per protected group."""
     sets = _sets(spark, base_dir)
-    path = out_dir or work_path(spark, "conformal_sets")
+    path = out_dir or run_path(spark, "conformal_sets")
     sets.select("score_id", "run_id", "loan_id", "p", "y", "protected_group", "q_hat", "paid_in_set",
                 "default_in_set", "set_size").write.mode("overwrite").partitionBy("run_id").parquet(path)
-    written = spark.read.parquet(path)
+    # The folders of a partitioned table don't tell the type of run_id.
+    written = spark.read.parquet(path).withColumn("run_id", F.col("run_id").cast("long"))
     overall = conformal.coverage(written.withColumn("segment", F.lit("all")), ["run_id", "segment", "q_hat"])
     groups = conformal.coverage(written.withColumnRenamed("protected_group", "segment"), ["run_id", "segment", "q_hat"])
     cols = ["run_id", "segment", "n", "empirical_coverage", "avg_set_size", "q_hat"]

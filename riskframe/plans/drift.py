@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -127,24 +128,26 @@ def monthly_drift_monitor(spark: SparkSession, base_dir: str, out_dir: str | Non
     the training period, kept in a drift table partitioned by month.
 
     A run recomputes only the months that received loans since the previous run
-    (by ``loaded_at``), so late loans refresh their own month; the other months'
-    partitions are left as written.
+    (by ``loaded_at``), so late loans refresh their own month, and late loans of the
+    baseline period refresh all months; other partitions are left as written.
     """
     loans = LoanData(spark, base_dir).loan_book()
     path = out_dir or work_path(spark, "monthly_drift/" + hashlib.md5(base_dir.encode()).hexdigest()[:12])
     mark_path = f"{path}_watermark"
     try:
         mark = spark.read.parquet(mark_path).agg(F.max("loaded_at")).first()[0]
-    except Exception:  # first run: no table yet
-        mark = None
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        mark = None  # first run: no table yet
     cur = loans.filter(F.col("issue_d") >= F.lit(CURRENT_START)).withColumn("month", F.date_format("issue_d", "yyyy-MM"))
-    if mark is not None:
+    base = loans.filter(F.col("issue_d") <= F.lit(BASELINE_END))
+    # Late loans of the baseline move it, and every month with it.
+    if mark is not None and base.filter(F.col("loaded_at") > F.lit(mark)).isEmpty():
         touched = cur.filter(F.col("loaded_at") > F.lit(mark)).select("month").distinct()
         cur = cur.join(touched, "month")
-    base = loans.filter(F.col("issue_d") <= F.lit(BASELINE_END))
     rep = _report(base, cur.drop("issue_d", "loaded_at"), by=["month"]).select("month", "feature", "psi", "status")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    rep.write.mode("overwrite").partitionBy("month").parquet(path)
+    rep.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(path)
     loans.agg(F.max("loaded_at").alias("loaded_at")).write.mode("overwrite").parquet(mark_path)
     return spark.read.parquet(path).select("month", "feature", "psi", "status")
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from riskframe.operators import fairness
 from riskframe.operators.scoring import run_thresholds, scored_rows
 from riskframe.plans.common import SCORED_SQL
-from riskframe.session import work_path
+from riskframe.session import run_path
 from riskframe.sources.tables import LoanData
 
 
@@ -85,7 +85,7 @@ def fairness_audit(spark: SparkSession, base_dir: str, out_dir: str | None = Non
     report = gm.select("run_id", "segment", "n", "approval_rate", "tpr", "fpr").alias("g").join(
         parity.alias("q"), (F.col("g.run_id") == F.col("q.run_id")) & F.col("g.segment").eqNullSafe(F.col("q.segment")),
         "left").select("g.*", "q.approval_ratio").join(verdict, "run_id")
-    path = out_dir or work_path(spark, "fairness_audit")
+    path = out_dir or run_path(spark, "fairness_audit")
     report.write.mode("overwrite").partitionBy("run_id").parquet(path)
     gm.unpersist()
     written = spark.read.schema(report.schema).parquet(path)

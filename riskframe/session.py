@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -51,6 +52,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return path
 
 
+def run_path(spark: SparkSession, name: str) -> str:
+    """A new sub-folder for one run of a job, so that later runs leave its result alone."""
+    return work_path(spark, f"{name}/{uuid.uuid4().hex}")
+
+
 def work_path(spark: SparkSession, name: str) -> str:
     """A sub-folder of the checkpoint folder for tables written by a job."""
     return os.path.join(checkpoint_dir(spark), name)
