@@ -2,11 +2,12 @@
 
 The join has three steps, none of which compares all documents with all:
 
-1. *Keys.* Two sets with a Jaccard similarity of at least t differ in few
-   n-grams. Cut the hash range into more parts than that, and both sets agree
-   in at least one whole part. Each set therefore emits a hash for each of its
-   parts, and documents that share such a key are candidates. Equal sets are
-   merged before, so a text copied a million times is compared once.
+1. *Keys.* Put the n-grams of all sets in one common order. Two sets with a
+   Jaccard similarity of at least t then share one of the first (1 - t) n + 1
+   n-grams of each, whatever the order is. Rare n-grams come first here, so
+   that lines which many documents repeat make no candidates. Documents that
+   share such a key are candidates. Equal sets are merged before, so a text
+   copied a million times is compared once.
 2. *Signature trees.* Candidates that hang together are brought into one task,
    in blocks of bounded size. There each set becomes a bitmap. A tree node
    holds the OR of the bitmaps below it and their range of set sizes, and the
@@ -21,8 +22,8 @@ nothing; each text still meets every group that it may belong to.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +38,7 @@ from riskframe.operators.cumulative import small_side
 BLOCK_ROWS = 2048
 LEAF, FANOUT = 16, 8
 KEYS_AT_ONCE = 1 << 20
+BUCKETS, SLAB = 1 << 20, 1 << 10  # of the table of n-gram counts: 4 MB, added up in slabs
 MAX_BROADCAST_ROWS = 1_000_000  # of (id, group, block): about 24 MB
 
 
@@ -49,49 +51,58 @@ def ngram_sets(column: pa.Array, width: int) -> Iterator[np.ndarray]:
             yield grams[np.concatenate(([True], grams[1:] != grams[:-1]))] if len(grams) else grams
 
 
-@lru_cache(maxsize=1 << 14)
-def _size_classes(n: int, percent: int) -> list[tuple[int, int, int]]:
-    """(class, parts, spare) of the size classes in which a set of ``n`` n-grams looks for partners."""
-    out, low = [], 1
-    k = 0
-    while low * percent <= n * 100:
-        high = max(low, low * 3 // 2)  # sizes low..high
-        if n <= high or n * percent <= high * 100:
-            # Sets of this class and those just above differ in at most so many n-grams.
-            most = high + high * 100 // percent
-            differ = most * (100 - percent) // (100 + percent)
-            spare = 1 + differ // 8
-            if n <= high and n >= low or n > high and n * percent <= high * 100:
-                out.append((k, differ + 1 + spare if differ else 1, spare))
-        low, k = high + 1, k + 1
-    return out
+def ngram_counts(docs: DataFrame, width: int, text: str = "text") -> np.ndarray:
+    """In how many rows of ``docs`` the n-grams of each of ``BUCKETS`` hash buckets occur, added up.
 
+    The table has the same size for any number of documents.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(BUCKETS, np.int64)
+        for batch in small_batches(batches):
+            counts += np.bincount(_bucket(np.concatenate(list(ngram_sets(batch.column(0), width)))), minlength=BUCKETS)
+        if counts.any():
+            yield packed(dict(enumerate(counts.reshape(-1, SLAB))))
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for slab, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
+                sums[slab] = sums.get(slab, 0) + np.frombuffer(counts.as_buffer(), "<u4").astype(np.int64)
+        if sums:
+            yield packed(sums)
 
-@lru_cache(maxsize=1 << 12)
-def _part_edges(parts: int) -> np.ndarray:
-    return np.array([(i << 64) // parts for i in range(1, parts)], np.uint64)
+    def packed(slabs: dict[int, np.ndarray]) -> pa.RecordBatch:
+        rows = [np.minimum(x, 0xFFFFFFFF).astype("<u4").tobytes() for x in slabs.values()]
+        return pa.RecordBatch.from_arrays([pa.array(list(slabs), pa.int32()), pa.array(rows, pa.binary())], ["slab", "counts"])
 
+    schema = "slab int, counts binary"
+    slabs = docs.select(F.col(text).cast("string").alias("text")).mapInArrow(count, schema).repartition("slab").mapInArrow(add, schema)
+    table = np.zeros((BUCKETS // SLAB, SLAB), np.uint32)
+    for slab, counts in slabs.collect():  # BUCKETS numbers in all
+        table[slab] = np.frombuffer(counts, "<u4")
+    return table.ravel()
 
-def set_keys(grams: np.ndarray, percent: int) -> np.ndarray:
-    """Hashes of the parts of a set; sets as similar as ``percent`` share at least one.
 
-    ``spare`` more parts than the sets can differ in allow for parts that are
-    empty in both. A set with more empty parts than that also emits those.
-    """
-    out, sums = [], np.zeros(len(grams) + 1, np.uint64)
-    np.cumsum(mixed(grams), out=sums[1:])
-    for k, parts, spare in _size_classes(len(grams), percent):
-        if parts == 1:
-            continue  # only equal sets are similar, and those are merged before
-        at = np.concatenate(([0], np.searchsorted(grams, _part_edges(parts)), [len(grams)]))
-        full = at[1:] > at[:-1]
-        keys = sums[at[1:]] - sums[at[:-1]] + np.arange(k << 32, (k << 32) + parts, dtype=np.uint64)
-        out.append(mixed(keys if parts - full.sum() > spare else keys[full]))
-    return np.concatenate(out) if out else np.zeros(0, np.uint64)
+def _bucket(grams: np.ndarray) -> np.ndarray:
+    return (grams & np.uint64(BUCKETS - 1)).astype(np.int64)
+
+
+def set_keys(grams: np.ndarray, percent: int, counts: np.ndarray) -> np.ndarray:
+    """The rarest n-grams of a set by ``counts``; sets as similar as ``percent`` share at least one."""
+    if not len(grams):
+        return grams
+    often = counts[_bucket(grams)]
+    place = often.astype(np.uint64) << np.uint64(32) | grams >> np.uint64(32)
+    last = len(grams) * (100 - percent) // 100
+    # Ties at the border all count, so that the order is the same for every set.
+    # An n-gram alone in its bucket is in no other document.
+    return grams[(place <= np.partition(place, last)[last]) & (often > 1)]
 
 
 def _described(docs: DataFrame, key: str, text: str, width: int, percent: int) -> DataFrame:
     """Per document: id, set size, two hashes of the whole set, and its keys."""
+    counts = docs.sparkSession.sparkContext.broadcast(ngram_counts(docs, width, text))
+
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             sizes, one, two, keys = [], [], [], []
@@ -99,7 +110,7 @@ def _described(docs: DataFrame, key: str, text: str, width: int, percent: int) -
                 sizes.append(len(grams))
                 one.append(mixed(grams).sum(dtype=np.uint64))
                 two.append(mixed(grams ^ np.uint64(0x5555555555555555)).sum(dtype=np.uint64))
-                keys.append(set_keys(grams, percent).view(np.int64))
+                keys.append(set_keys(grams, percent, counts.value).view(np.int64))
             ends = np.cumsum([0, *map(len, keys)]).astype(np.int32)
             flat = np.concatenate(keys) if keys else np.zeros(0, np.int64)
             long = lambda x: pa.array(np.array(x, np.uint64).view(np.int64))
@@ -251,6 +262,31 @@ def _links_in_blocks(candidates: DataFrame, width: int, percent: int) -> DataFra
     return candidates.repartition("unit").sortWithinPartitions("unit", "n", "id").select("unit", "id", "text").mapInArrow(join, "a long, b long")
 
 
+def _placed(candidates: DataFrame, percent: int) -> DataFrame:
+    """(id, units) for ``candidates`` (id, component, n): any two that can be similar share a unit.
+
+    A component of more than ``BLOCK_ROWS`` sets is cut into classes of set
+    size, and those into blocks by a hash of the id. Similar sets are of one
+    class or of two next to each other, so only such blocks meet in a unit.
+    """
+    whole = candidates.groupBy("component").agg((F.count(F.lit(1)) > BLOCK_ROWS).alias("large"))
+    # Classes are slightly wider than the sizes can differ, so that rounding parts no pair.
+    size_class = F.floor(F.log("n") / math.log(101 / percent))
+    sized = candidates.join(whole, "component").select("id", "component", F.when(F.col("large"), size_class).otherwise(0).alias("class"))
+    blocks = sized.groupBy("component", "class").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).alias("blocks"))
+    codes = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda block: F.shiftleft("class", 32) + block)
+    near = blocks.select("component", F.explode(F.array(F.col("class") - 1, "class", F.col("class") + 1)).alias("near"), "class", "blocks", codes.alias("codes"))
+    # Three classes at most come together in a row.
+    met = (near.groupBy("component", F.col("near").alias("class"))
+           .agg(F.max(F.when(F.col("near") == F.col("class"), F.col("blocks"))).alias("blocks"), F.flatten(F.collect_list("codes")).alias("others"))
+           .where("blocks IS NOT NULL"))
+    own = F.shiftleft("class", 32) + F.pmod(F.xxhash64("id"), "blocks")
+    # A block that meets others needs no unit of its own.
+    others = F.when(F.size("others") > 1, F.array_remove("others", F.col("own"))).otherwise(F.col("others"))
+    return (sized.join(met, ["component", "class"]).withColumn("own", own)
+            .select("id", F.transform(others, lambda other: F.xxhash64("component", F.least("own", other), F.greatest("own", other))).alias("units")))
+
+
 def jaccard_groups(docs: DataFrame, width: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
     """(doc id, n_shingles, component_id) for every row of ``docs``.
 
@@ -267,17 +303,10 @@ def jaccard_groups(docs: DataFrame, width: int = 5, percent: int = 80, key: str
     distinct = saved(described.where("n > 0").groupBy(*same).agg(F.min("id").alias("id")), "distinct")
     first = described.join(small_side(distinct.select("id"), MAX_BROADCAST_ROWS), "id", "left_semi")
     candidates = components(_candidate_links(first))
-    # Blocks of each group of candidates by a hash of the id, and all pairs of blocks.
-    counts = candidates.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
-    placed = saved(candidates.join(counts, "component").select(
-        "id", "component", F.ceil(F.col("size") / BLOCK_ROWS).cast("int").alias("blocks"),
-        F.pmod(F.xxhash64("id"), F.ceil(F.col("size") / BLOCK_ROWS)).cast("int").alias("block")), "candidates")
+    placed = saved(_placed(candidates.join(distinct.select("id", "n"), "id"), percent), "candidates")
     texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).cast("string").alias("text")).join(
         small_side(placed, MAX_BROADCAST_ROWS), "id")
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    units = (texts.select("id", "text", "component", "block", other.alias("other"))
-             .select("id", "text", F.length("text").alias("n"),
-                     F.xxhash64("component", F.least("block", "other"), F.greatest("block", "other")).alias("unit")))
+    units = texts.select("id", "text", F.length("text").alias("n"), F.explode("units").alias("unit"))
     groups = components(saved(_links_in_blocks(units, width, percent), "similar"))
     named = (distinct.select(*same, "id").join(groups, "id", "left")
              .select(*same, F.coalesce("component", "id").alias("component_id")))

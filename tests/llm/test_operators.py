@@ -9,7 +9,7 @@ import pytest
 import tiktoken
 
 import plain
-from riskframe.llm import page_text, private_data, queries
+from riskframe.llm import jaccard, page_text, private_data, queries
 from riskframe.llm.byte_bpe import BytePairCodec, encode_documents, read_ranks
 from riskframe.llm.contamination import find_passages
 from riskframe.llm.jaccard import jaccard_groups
@@ -45,6 +45,13 @@ def test_jaccard_groups_equal_all_pairs(docs, width, percent):
     assert got == plain.jaccard_groups(documents(), width, percent)
 
 
+def test_jaccard_groups_in_many_blocks(docs, monkeypatch):
+    monkeypatch.setattr(jaccard, "BLOCK_ROWS", 4)
+    monkeypatch.setattr(jaccard, "set_keys", lambda grams, percent, counts: np.ones(min(1, len(grams)), np.uint64))  # all are candidates
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard_groups(docs, 5, 80).collect()}
+    assert got == plain.jaccard_groups(documents(), 5, 80)
+
+
 def test_passages_equal_plain_search(spark, docs):
     rows = documents()
     items = [(1, " ".join(rows[59][1].split()[:30])), (2, rows[5][1]), (3, "é 😀"), (4, None), (5, "w7"), (6, rows[5][1])]
