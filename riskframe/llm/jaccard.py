@@ -9,7 +9,8 @@ The join has three steps, none of which compares all documents with all:
    share such a key are candidates. Equal sets are merged before, so a text
    copied a million times is compared once.
 2. *Signature trees.* Candidates that hang together are brought into one task,
-   in blocks of bounded size. There each set becomes a bitmap. A tree node
+   in blocks of bounded size: large groups first as bitmaps alone, and what
+   these can't tell apart as texts. There each set becomes a bitmap. A tree node
    holds the OR of the bitmaps below it and their range of set sizes, and the
    tree is joined with itself from the root down: a pair of nodes whose bitmaps
    and sizes cannot give enough common n-grams is dropped with all below it.
@@ -37,6 +38,7 @@ from riskframe.operators.cumulative import small_side
 # Candidates of one block; two blocks at a time are held in a task.
 BLOCK_ROWS = 2048
 LEAF, FANOUT = 16, 8
+MOST_BITS = 1 << 16  # of a set's bitmap, which has two to four bits for each n-gram
 KEYS_AT_ONCE = 1 << 20
 BUCKETS, SLAB = 1 << 20, 1 << 10  # of the table of n-gram counts: 4 MB, added up in slabs
 MAX_BROADCAST_ROWS = 1_000_000  # of (id, group, block): about 24 MB
@@ -100,26 +102,27 @@ def set_keys(grams: np.ndarray, percent: int, counts: np.ndarray) -> np.ndarray:
 
 
 def _described(docs: DataFrame, key: str, text: str, width: int, percent: int) -> DataFrame:
-    """Per document: id, set size, two hashes of the whole set, and its keys."""
+    """Per document: id, set size, two hashes of the whole set, its keys and its bitmap."""
     counts = docs.sparkSession.sparkContext.broadcast(ngram_counts(docs, width, text))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            sizes, one, two, keys = [], [], [], []
+            sizes, one, two, keys, bits = [], [], [], [], []
             for grams in ngram_sets(batch.column(1), width):
                 sizes.append(len(grams))
                 one.append(mixed(grams).sum(dtype=np.uint64))
                 two.append(mixed(grams ^ np.uint64(0x5555555555555555)).sum(dtype=np.uint64))
                 keys.append(set_keys(grams, percent, counts.value).view(np.int64))
+                bits.append(bitmap(grams, min(max(64, 1 << (2 * len(grams)).bit_length()), MOST_BITS)).tobytes())
             ends = np.cumsum([0, *map(len, keys)]).astype(np.int32)
             flat = np.concatenate(keys) if keys else np.zeros(0, np.int64)
             long = lambda x: pa.array(np.array(x, np.uint64).view(np.int64))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), long(one), long(two), pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))],
-                ["id", "n", "h1", "h2", "keys"])
+                [batch.column(0), pa.array(sizes, pa.int64()), long(one), long(two), pa.ListArray.from_arrays(pa.array(ends), pa.array(flat)), pa.array(bits, pa.binary())],
+                ["id", "n", "h1", "h2", "keys", "bits"])
 
     return docs.select(F.col(key).cast("long").alias("id"), F.col(text).cast("string").alias("text")).mapInArrow(
-        describe, "id long, n long, h1 long, h2 long, keys array<long>")
+        describe, "id long, n long, h1 long, h2 long, keys array<long>, bits binary")
 
 
 def _candidate_links(distinct: DataFrame) -> DataFrame:
@@ -162,17 +165,9 @@ def _candidate_links(distinct: DataFrame) -> DataFrame:
 class SignatureTree:
     """Bitmaps of sets under nodes that hold their OR and range of sizes."""
 
-    def __init__(self, sets: list[np.ndarray], percent: int):
-        self.percent, self.sets = percent, sets
-        self.sizes = np.array([len(s) for s in sets], np.int64)
-        bits = 1 << max(9, int(self.sizes.mean() * 4).bit_length())
-        bits = min(bits, 1 << 15)
-        maps = np.zeros((len(sets), bits // 8), np.uint8)
-        for row, grams in enumerate(sets):
-            flags = np.zeros(bits, np.uint8)
-            flags[(grams & np.uint64(bits - 1)).astype(np.int64)] = 1
-            maps[row] = np.packbits(flags)
-        self.maps = maps.view(np.uint64)
+    def __init__(self, maps: list[np.ndarray], sizes: list[int], percent: int):
+        self.percent, self.sizes = percent, np.array(sizes, np.int64)
+        self.maps = _of_one_width(maps)
         set_bits = np.bitwise_count(self.maps).sum(1, dtype=np.int64)
         # Per level, from the sets up: OR, smallest and largest size, most n-grams hidden by shared bits.
         self.levels = [(self.maps, self.sizes, self.sizes, self.sizes - set_bits)]
@@ -213,30 +208,73 @@ class SignatureTree:
             i, j = i[ok], j[ok]
             waiting.extend((level - 1, x, y) for x, y in zip(np.array_split(i, len(i) // 65536 + 1), np.array_split(j, len(i) // 65536 + 1)) if len(x))
 
-    def links(self) -> Iterator[tuple[int, int]]:
-        """Links that join all similar sets into their groups."""
-        forest = Forest(len(self.sets))
-        flat, codes = np.unique(np.concatenate(self.sets), return_inverse=True) if self.sets else (np.zeros(0), np.zeros(0, np.int64))
-        at = np.concatenate(([0], np.cumsum(self.sizes)))
-        flags = np.zeros(len(flat), np.int64)
-        for a, b in self.pairs():
-            order = np.argsort(a, kind="stable")
-            a, b = a[order], b[order]
-            for x, partners in zip(a[np.concatenate(([True], a[1:] != a[:-1]))].tolist(), np.split(b, np.flatnonzero(a[1:] != a[:-1]) + 1)):
-                root = forest.find(x)
-                partners = [y for y in partners.tolist() if forest.find(y) != root]
-                if not partners:
+
+def bitmap(grams: np.ndarray, bits: int) -> np.ndarray:
+    """A set as ``bits`` bits (a power of two from 64), each for the n-grams with the same last digits."""
+    flags = np.zeros(bits, np.uint8)
+    flags[(grams & np.uint64(bits - 1)).astype(np.int64)] = 1
+    return np.packbits(flags, bitorder="little").view(np.uint64)
+
+
+def _of_one_width(maps: list[np.ndarray]) -> np.ndarray:
+    """Bitmaps as rows of a table: the wider ones are folded to the width of the narrowest."""
+    width = min(map(len, maps))
+    return np.array([np.bitwise_or.reduce(x.reshape(-1, width), axis=0) for x in maps])
+
+
+def possible_links(tree: SignatureTree) -> Iterator[tuple[int, int]]:
+    """Links that join all sets which the bitmaps can't rule out as similar."""
+    forest, roots = Forest(len(tree.sizes)), np.arange(len(tree.sizes))
+    for a, b in tree.pairs():
+        apart = roots[a] != roots[b]
+        if apart.any():
+            for x, y in zip(a[apart].tolist(), b[apart].tolist()):
+                if forest.join(x, y):
+                    yield x, y
+            roots = np.fromiter(map(forest.find, range(len(roots))), np.int64, len(roots))
+
+
+def similar_links(sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
+    """Links that join all similar sets into their groups."""
+    sizes = np.array([len(s) for s in sets], np.int64)
+    bits = min(1 << max(9, int(sizes.mean() * 4).bit_length()), 1 << 15)
+    tree, forest = SignatureTree([bitmap(s, bits) for s in sets], sizes, percent), Forest(len(sets))
+    flat, codes = np.unique(np.concatenate(sets), return_inverse=True)
+    at = np.concatenate(([0], np.cumsum(sizes)))
+    flags = np.zeros(len(flat), np.int64)
+    for a, b in tree.pairs():
+        order = np.argsort(a, kind="stable")
+        a, b = a[order], b[order]
+        for x, partners in zip(a[np.concatenate(([True], a[1:] != a[:-1]))].tolist(), np.split(b, np.flatnonzero(a[1:] != a[:-1]) + 1)):
+            root = forest.find(x)
+            partners = [y for y in partners.tolist() if forest.find(y) != root]
+            if not partners:
+                continue
+            own = codes[at[x] : at[x + 1]]
+            flags[own] = 1
+            for y in partners:
+                if forest.find(y) == forest.find(x):
                     continue
-                own = codes[at[x] : at[x + 1]]
-                flags[own] = 1
-                for y in partners:
-                    if forest.find(y) == forest.find(x):
-                        continue
-                    common = int(flags[codes[at[y] : at[y + 1]]].sum())
-                    if common * 100 >= self.percent * (len(own) + int(self.sizes[y]) - common):
-                        forest.join(x, y)
-                        yield x, y
-                flags[own] = 0
+                common = int(flags[codes[at[y] : at[y + 1]]].sum())
+                if common * 100 >= percent * (len(own) + int(sizes[y]) - common):
+                    forest.join(x, y)
+                    yield x, y
+            flags[own] = 0
+
+
+def _links_of(rows: pa.Table, found: Iterator[tuple[int, int]]) -> pa.RecordBatch:
+    ids, at = rows.column("id").to_numpy(), np.array(list(found), np.int64).reshape(-1, 2)
+    return pa.RecordBatch.from_arrays([pa.array(ids[at].min(1)), pa.array(ids[at].max(1))], ["a", "b"])
+
+
+def _possible_in_blocks(candidates: DataFrame, percent: int) -> DataFrame:
+    """Links among ``candidates`` (unit, id, n, bits) that their bitmaps allow."""
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for unit in whole_units(batches):
+            maps = [np.frombuffer(x.as_buffer(), np.uint64) for x in unit.column("bits")]
+            yield _links_of(unit, possible_links(SignatureTree(maps, unit.column("n").to_pylist(), percent)))
+
+    return candidates.repartition("unit").sortWithinPartitions("unit", "n", "id").select("unit", "id", "n", "bits").mapInArrow(join, "a long, b long")
 
 
 def _links_in_blocks(candidates: DataFrame, width: int, percent: int) -> DataFrame:
@@ -244,9 +282,7 @@ def _links_in_blocks(candidates: DataFrame, width: int, percent: int) -> DataFra
     def linked(rows: list[pa.Table]) -> pa.RecordBatch:
         table = pa.concat_tables(rows)
         sets = list(ngram_sets(table.column("text"), width))
-        ids = table.column("id").to_numpy()
-        found = np.array(list(SignatureTree(sets, percent).links()), np.int64).reshape(-1, 2)
-        return pa.RecordBatch.from_arrays([pa.array(ids[found].min(1)), pa.array(ids[found].max(1))], ["a", "b"])
+        return _links_of(table, similar_links(sets, percent))
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Units come one after another; small ones share a tree, and none is torn apart.
@@ -303,7 +339,14 @@ def jaccard_groups(docs: DataFrame, width: int = 5, percent: int = 80, key: str
     distinct = saved(described.where("n > 0").groupBy(*same).agg(F.min("id").alias("id")), "distinct")
     first = described.join(small_side(distinct.select("id"), MAX_BROADCAST_ROWS), "id", "left_semi")
     candidates = components(_candidate_links(first))
-    placed = saved(_placed(candidates.join(distinct.select("id", "n"), "id"), percent), "candidates")
+    sizes = distinct.select("id", "n")
+    whole = candidates.groupBy("component").agg((F.count(F.lit(1)) > BLOCK_ROWS).alias("large"))
+    candidates = saved(candidates.join(whole, "component").join(sizes, "id").select("id", "component", "n", "large"), "candidates")
+    # Chance n-grams tie many sets into a few large groups. Their bitmaps tell apart most of them, at a tenth of the size of the texts.
+    large = saved(_placed(candidates.where("large").drop("large"), percent), "large")
+    maps = first.select("id", "n", "bits").join(small_side(large, MAX_BROADCAST_ROWS), "id").select("id", "n", "bits", F.explode("units").alias("unit"))
+    possible = components(_possible_in_blocks(maps, percent)).join(sizes, "id").select("id", "component", "n")
+    placed = saved(_placed(candidates.where("NOT large").select("id", "component", "n").union(possible), percent), "placed")
     texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).cast("string").alias("text")).join(
         small_side(placed, MAX_BROADCAST_ROWS), "id")
     units = texts.select("id", "text", F.length("text").alias("n"), F.explode("units").alias("unit"))
