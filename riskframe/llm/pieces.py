@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +21,7 @@ from riskframe.llm.words import mixed, power_tables, slices
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPACE, LETTER, NUMBER, SIGN = range(4)
-# Remembered pieces per Python worker, about 250 bytes each. Beyond that the later half is
+# Remembered pieces per Python worker, about 40 bytes each. Beyond that the later half is
 # forgotten: what comes often comes early.
 MOST_REMEMBERED = 400_000
 
@@ -82,7 +81,9 @@ class PieceCodes:
 
     def __init__(self, encode: Callable[[Sequence[str]], Sequence[np.ndarray]]):
         self.encode = encode
-        self.known: dict[int, np.ndarray] = {}
+        # Per remembered piece, in order of the hash: the hash, and where in ``codes`` its token ids begin and end.
+        self.hashes, self.begins, self.ends = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.codes = np.zeros(0, np.uint32)
 
     @classmethod
     def of(cls, encoder: object) -> PieceCodes:
@@ -94,26 +95,34 @@ class PieceCodes:
             vars(encoder)["codes"] = cls(encoder.encode_pieces)
         return vars(encoder)["codes"]
 
+    def _remember(self, hashes: np.ndarray, codes: Sequence[np.ndarray]) -> None:
+        ends = len(self.codes) + np.cumsum(np.fromiter(map(len, codes), np.int64, len(codes)))
+        at = np.searchsorted(self.hashes, hashes)
+        self.begins = np.insert(self.begins, at, np.concatenate(([len(self.codes)], ends[:-1])))
+        self.ends = np.insert(self.ends, at, ends)
+        self.hashes = np.insert(self.hashes, at, hashes)
+        self.codes = np.concatenate([self.codes, *codes]).astype(np.uint32)
+
+    def _forget(self) -> None:
+        last = np.partition(self.ends, MOST_REMEMBERED // 2)[MOST_REMEMBERED // 2]
+        early = self.ends <= last
+        self.hashes, self.begins, self.ends = self.hashes[early], self.begins[early], self.ends[early]
+        self.codes = self.codes[:last].copy()
+
     def ids(self, column: pa.Array) -> Iterator[np.ndarray]:
         """The token ids of each text (unsigned 32-bit); null and empty texts have none."""
         for first, end, data, offsets in slices(column):
             text, bounds, hashes, at = split_pieces(data, offsets)
             distinct, where, back = np.unique(hashes, return_index=True, return_inverse=True)
-            keys = distinct.tolist()
-            found = list(map(self.known.get, keys))
-            new = [i for i, x in enumerate(found) if x is None]
-            if new:
-                for i, ids in zip(new, self.encode([text[bounds[w] : bounds[w + 1]] for w in where[new].tolist()])):
-                    found[i] = ids
-                if len(self.known) + len(new) > MOST_REMEMBERED:
-                    self.known = dict(islice(self.known.items(), MOST_REMEMBERED // 2))
-                self.known.update((keys[i], found[i]) for i in new)
-            sizes = np.fromiter(map(len, found), np.int64, len(found))
-            flat = np.concatenate([*found, np.zeros(0, np.uint32)]).astype(np.uint32)
-            starts = np.concatenate(([0], np.cumsum(sizes)))[:-1]
-            counts = sizes[back]
+            new = np.searchsorted(self.hashes, distinct) == np.searchsorted(self.hashes, distinct, "right")
+            if new.any():
+                self._remember(distinct[new], self.encode([text[bounds[w] : bounds[w + 1]] for w in where[new].tolist()]))
+            piece = np.searchsorted(self.hashes, distinct)[back]
+            begins, counts = self.begins[piece], (self.ends - self.begins)[piece]
             ends = np.concatenate(([0], np.cumsum(counts)))
-            ids = flat[np.repeat(starts[back] - ends[:-1], counts) + np.arange(ends[-1])]
+            ids = self.codes[np.repeat(begins - ends[:-1], counts) + np.arange(ends[-1])]
+            if len(self.hashes) > MOST_REMEMBERED:
+                self._forget()
             cuts = ends[at].tolist()
             for row in range(end - first):
                 yield ids[cuts[row] : cuts[row + 1]]

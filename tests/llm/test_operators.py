@@ -9,7 +9,7 @@ import pytest
 import tiktoken
 
 import plain
-from riskframe.llm import jaccard, page_text, private_data, queries
+from riskframe.llm import jaccard, page_text, pieces, private_data, queries
 from riskframe.llm.byte_bpe import BytePairCodec, encode_documents, read_ranks
 from riskframe.llm.contamination import find_passages
 from riskframe.llm.jaccard import jaccard_groups
@@ -71,6 +71,14 @@ def test_byte_bpe_equals_library(docs):
     assert [codec.decode(x).decode() for x in codec.encode_pieces(odd)] == odd
 
 
+def test_pieces_are_tokenised_anew_when_forgotten(monkeypatch):
+    monkeypatch.setattr(pieces, "MOST_REMEMBERED", 5)
+    codes = pieces.PieceCodes(lambda found: [np.frombuffer(x.encode("utf-32-le"), np.uint32) for x in found])
+    texts = ["one two three four", None, "five six one seven eight nine", "", "two nine  ten's"]
+    for text in texts * 2:
+        assert [x.tobytes().decode("utf-32-le") for x in codes.ids(pa.array([text], pa.string()))] == [text or ""]
+
+
 @pytest.mark.parametrize("bits", [1, 7, 13, 16, 17, 32])
 def test_packing_round_trip(bits):
     ids = np.random.default_rng(0).integers(0, 1 << bits, 1001).astype(np.uint32)
