@@ -36,7 +36,7 @@ from riskframe.llm.words import NOT_SPACE, mixed, sequence_hashes, slices, small
 from riskframe.operators.cumulative import small_side
 
 # Candidates of one block; two blocks at a time are held in a task.
-BLOCK_ROWS = 2048
+BLOCK_ROWS = 1024
 LEAF, FANOUT = 16, 8
 MOST_BITS = 1 << 16  # of a set's bitmap, which has two to four bits for each n-gram
 KEYS_AT_ONCE = 1 << 20
