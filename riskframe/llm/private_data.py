@@ -7,8 +7,9 @@ over the corpus: a term t reveals the value e by log2(P(e | t) / P(e)) bits, and
 where t mostly appears with one value it is taken out wherever it occurs, or
 generalised to what kind of term it was.
 
-Everything here is DataFrame expressions. Copies of a text add no evidence, as
-each pair of value and surrounding text counts once.
+Everything here is DataFrame expressions. Probabilities are shares of all
+documents, copies included. Copies alone are no evidence, though: a term must
+also stand beside the value in several different surroundings.
 """
 
 from __future__ import annotations
@@ -33,6 +34,7 @@ BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 
 SPANS = "array<struct<start:int,end:int,value:string>>"
 TERM = r"[^\p{L}\p{N}]+"  # what lies between terms
+CUT_WORD = r"\A[\p{L}\p{N}]+|[\p{L}\p{N}]+\z"
 BESIDE = 60  # characters on each side of a value that count as its surroundings
 
 
@@ -96,23 +98,44 @@ def with_protected_values(docs: DataFrame, text: str = "text") -> DataFrame:
     return found.select(*docs.columns, *[_valid(_spans(F.col(f"_{k}_hits"), F.col(f"_{k}_gaps")), ok).alias(f"_{k}") for k, (_, ok) in KINDS.items()])
 
 
+def _beside(text: Column, span: Column) -> Column:
+    """The text on both sides of a value, without words that the value or the far edge cuts: the corpus doesn't have those as terms."""
+    padded = F.concat(F.lit(" "), text, F.lit(" "))
+    first = F.greatest(span["start"] - BESIDE + 1, F.lit(1))
+    # One character more at each end shows whether a word goes on there.
+    sides = F.substr(padded, first, span["start"] + 3 - first), F.substr(padded, span["end"] + 1, F.lit(BESIDE + 2))
+    return F.concat_ws("\n", *[F.regexp_replace(side, CUT_WORD, "") for side in sides])
+
+
+def _terms(beside: Column) -> Column:
+    return F.filter(F.split(F.lower(beside), TERM), lambda t: F.length(t) > 2)
+
+
+def _term_pairs(place: Column) -> Column:
+    return F.transform(_terms(place["beside"]), lambda t: F.concat_ws(" ", t, place["value"]))
+
+
 def revealing_terms(found: DataFrame, docs: DataFrame, key: str, text: str, rule: Disclosure) -> DataFrame:
     """(doc key, terms): the terms in each document that give a protected value away.
 
     ``found`` are the documents with protected values. The corpus is searched
     only for terms that stand beside one value often enough.
     """
-    every = F.explode(F.concat(*[F.col(f"_{k}") for k in KINDS])).alias("s")
-    near = found.select(F.col(key).alias("key"), F.col(text).alias("text"), every).select(
-        "key", F.lower("s.value").alias("value"),
-        F.concat_ws("\n", F.substr("text", F.greatest(F.col("s.start") - BESIDE + 1, F.lit(1)), F.least(F.col("s.start"), F.lit(BESIDE))),
-                    F.substr("text", F.col("s.end") + 1, F.lit(BESIDE))).alias("beside"))
-    near = (near.groupBy("value", "beside").agg(F.min("key").alias("key"))
-            .select("value", "key", F.explode(F.array_distinct(F.split(F.lower("beside"), TERM))).alias("term")).where(F.length("term") > 2))
-    near = saved(near, "near-terms")
+    places = F.transform(F.concat(*[F.col(f"_{k}") for k in KINDS]), lambda s: F.struct(F.lower(s["value"]).alias("value"), _beside(F.col(text), s).alias("beside")))
+    # Copies, and documents that share all their surroundings, are one row with their number.
+    alike = saved(found.groupBy(places.alias("places")).agg(F.count(F.lit(1)).alias("documents")), "alike")
+
+    def documents_with(things: Column, thing: str, name: str) -> DataFrame:
+        return alike.select("documents", F.explode(F.array_distinct(things)).alias(thing)).groupBy(thing).agg(F.sum("documents").alias(name))
+
+    # A term and a value as one string: terms have no blanks, so the first one parts them.
+    surroundings = alike.select(F.explode("places").alias("place")).distinct()
+    contexts = surroundings.select(F.explode(F.array_distinct(_term_pairs(F.col("place")))).alias("pair")).groupBy("pair").agg(F.count(F.lit(1)).alias("contexts"))
+    both = documents_with(F.flatten(F.transform("places", _term_pairs)), "pair", "both")
     # A term that stands beside other values in too many documents can't reach the share, so it needn't be counted in the corpus.
-    least = near.groupBy("term").agg(F.countDistinct("key").alias("least"))
-    terms = (near.groupBy("value", "term").agg(F.count(F.lit(1)).alias("both")).where(F.col("both") >= rule.contexts)
+    least = documents_with(F.flatten(F.transform("places", lambda p: _terms(p["beside"]))), "term", "least")
+    terms = (contexts.where(F.col("contexts") >= rule.contexts).join(both, "pair")
+             .select(F.substring_index("pair", " ", 1).alias("term"), F.expr("substr(pair, instr(pair, ' ') + 1)").alias("value"), "both")
              .join(least, "term").where(F.col("both") >= F.col("least") * rule.share).select("value", "term", "both"))
     terms = saved(terms, "terms")
     if terms.isEmpty():
@@ -122,7 +145,7 @@ def revealing_terms(found: DataFrame, docs: DataFrame, key: str, text: str, rule
     in_corpus = held.groupBy("term").agg(F.count(F.lit(1)).alias("documents"))
     total = docs.count()
     share = F.col("both") / F.col("documents")
-    values = found.select(every).groupBy(F.lower("s.value").alias("value")).agg(F.count(F.lit(1)).alias("seen"))
+    values = documents_with(F.transform("places", lambda p: p["value"]), "value", "seen")
     telling = (terms.join(in_corpus, "term").join(values, "value")
                .where((share >= rule.share) & (F.log2(share * total / F.col("seen")) >= rule.bits)).select("term").distinct())
     return held.join(small_side(telling), "term").groupBy(key).agg(F.sort_array(F.collect_set("term")).alias("terms"))

@@ -105,6 +105,15 @@ def test_terms_beside_one_value_are_taken_out(spark):
     assert texts[10] == "[TERM] left" and texts[100] == "n0 write to [EMAIL] about item"
 
 
+def test_copies_count_on_both_sides_of_a_terms_share(spark):
+    # Made-up people and addresses: one text has 50 copies, and "quibble" is cut to "quibb" by the edge of the surroundings.
+    far = " ".join(["ab"] * 18)
+    rows = [f"n{i} Zorblatt: write to zed@corp.example {far} quibble" for i in (0, 1, 2, *[3] * 50)] + ["Zorblatt left, quibb stayed"]
+    rows += [f"n{i} write to u{i}@x.org about item" for i in range(8000)]
+    found = private_data.find_private_data(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string"))
+    assert found.where("doc_id = 53").select(private_data.sanitised("text")).first()[0] == "[TERM] left, quibb stayed"
+
+
 def test_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(1)
     base = rng.normal(size=(40, 8))
