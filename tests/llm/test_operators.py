@@ -147,6 +147,15 @@ def test_page_text():
     assert flags[0][0].tolist() == [True] * 8 + [False] and flags[1][0].tolist() == [False] + [True] * 8 and not flags[2][0].any()
 
 
+def test_large_hosts_lose_what_two_pages_share(spark, monkeypatch):
+    # Made-up pages: each line of nine words stands on two pages far apart, and a short block on all.
+    monkeypatch.setattr(page_text, "STREAM_PAGES", 3)
+    line = lambda i: " ".join(f"s{i}x{k}" for k in range(9))
+    rows = [(i, f"http://a.example/{i}", f"<p>own{i} {line(i % 20)} end{i}<p>all rights") for i in range(40)] + [(40, "http://b.example/", f"<p>{line(0)}<p>all rights")]
+    got = {r.page_id: r.text for r in page_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"own{i} end{i}" for i in range(40)} | {40: f"{line(0)}\n\nall rights"}
+
+
 def test_tool_calls(spark):
     calls = spark.createDataFrame([(1, 2, "b", "f", '{"x": "$a"}'), (1, 1, "a", "f", '{ "y":1, "x":"q" }'), (1, 3, "c", "f", '{"x":"$d"}'), (1, 4, "d", "g", "junk $c"), (1, 5, None, "f", None)],
                                   "conv_id long, turn long, call_id string, name string, arguments string")
