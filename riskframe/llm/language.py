@@ -7,7 +7,7 @@ language changes from one word to the next. Forward-backward then gives the
 probability of each language for each word, in the light of all others. A
 text's language is the one that takes the largest share of its words.
 
-The field is fitted on a bounded sample of labelled texts, cut into passages and
+The field is fitted on a bounded sample of the texts of every language, cut into passages and
 spliced, so that it sees changes of language whose place is known.
 """
 
@@ -22,11 +22,13 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskframe.llm.components import saved
 from riskframe.llm.pieces import LETTER, character_classes
 from riskframe.llm.words import mixed, power_tables, slices, small_batches
+from riskframe.operators.cumulative import small_side
 
-# Labelled texts that a model is fitted on, and the words taken from them at most.
-SAMPLE_TEXTS = 400
+# Labelled texts of each language that a model is fitted on, and the words taken from all of them at most (but a passage of each language).
+TEXTS_EACH = 100
 SAMPLE_WORDS = 100_000
 FEATURE_BITS = 18
 PASSAGE_WORDS = 40
@@ -177,7 +179,15 @@ class LanguageField:
         passage = np.cumsum(np.concatenate(([0], (row[1:] != row[:-1]).astype(int)))) * (1 << 32) + np.arange(len(row)) // PASSAGE_WORDS
         _, passage = np.unique(passage, return_inverse=True)
         random = np.random.default_rng(seed)
-        order = np.argsort(random.permutation(passage.max() + 1)[passage], kind="stable")[:SAMPLE_WORDS]
+        place = random.permutation(passage.max() + 1)
+        language = np.zeros(len(place), np.int64)
+        language[passage] = known[row]
+        # Languages take turns, so that none is crowded out when there are too many words.
+        by_language = np.lexsort((place, language))
+        turn = np.zeros(len(place), np.int64)
+        turn[by_language] = np.arange(len(place)) - np.searchsorted(language[by_language], language[by_language])
+        taken = np.lexsort((place[passage], turn[passage]))[: max(SAMPLE_WORDS, len(self.languages) * PASSAGE_WORDS)]
+        order = taken[np.argsort(place[passage[taken]], kind="stable")]
         truth = known[row[order]]
         distinct, where, word = np.unique(hashes[order], return_index=True, return_inverse=True)
         where = order[where]
@@ -231,17 +241,23 @@ class LanguageField:
             yield from out
 
 
-def fit_languages(docs: DataFrame, labelled: Column, key: str = "doc_id", text: str = "text", lang: str = "lang", sample_texts: int = SAMPLE_TEXTS) -> LanguageField:
-    """Fit a field on ``sample_texts`` of the rows where ``labelled`` holds, chosen by a hash of the key.
+def fit_languages(docs: DataFrame, labelled: Column, key: str = "doc_id", text: str = "text", lang: str = "lang", texts_each: int = TEXTS_EACH) -> LanguageField:
+    """Fit a field on up to ``texts_each`` texts of every language in the rows where ``labelled`` holds, chosen by a hash.
 
-    Only rows with a text and a language count. Without any, the field knows no
-    language and calls every text unknown.
+    Only rows with a text and a language count, and repeated rows count once.
+    Without any, the field knows no language and calls every text unknown.
     """
     rows = (docs.where(labelled & F.col(lang).isNotNull() & F.col(text).isNotNull())
-            .select(F.xxhash64(F.col(key), F.lit("language sample")).alias("draw"), F.col(lang).alias("lang"), F.col(text).alias("text"))
-            .orderBy("draw", "text").limit(sample_texts).collect())
-    field = LanguageField(sorted({r.lang for r in rows}))
-    return field.fit([r.text for r in rows], [r.lang for r in rows]) if rows else field
+            .select(F.xxhash64(F.col(key), F.col(text), F.lit("language sample")).alias("draw"), F.col(lang).alias("lang"), F.col(text).alias("text")))
+    # About twice as many are drawn, as the numbers are estimates; a language with few texts gives them all.
+    parts = rows.groupBy("lang").agg((2 * texts_each / F.approx_count_distinct("draw")).alias("part"))
+    drawn = rows.join(small_side(saved(parts, "languages")), "lang").where(F.col("draw") / 2.0**64 + 0.5 < F.col("part"))
+    texts: dict[str, list[str]] = {}
+    for r in sorted(drawn.groupBy("lang", "draw").agg(F.min("text").alias("text")).collect(), key=lambda r: (r.lang, r.draw)):
+        if len(texts.setdefault(r.lang, [])) < texts_each:
+            texts[r.lang].append(r.text)
+    field = LanguageField(list(texts))
+    return field.fit([t for of in texts.values() for t in of], [x for x, of in texts.items() for _ in of]) if texts else field
 
 
 def identify_languages(docs: DataFrame, field: LanguageField, key: str = "doc_id", text: str = "text", keep: Sequence[str] = ()) -> DataFrame:

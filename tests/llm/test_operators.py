@@ -13,7 +13,7 @@ from riskframe.llm import jaccard, page_text, pieces, private_data, queries
 from riskframe.llm.byte_bpe import BytePairCodec, encode_documents, read_ranks
 from riskframe.llm.contamination import find_passages
 from riskframe.llm.jaccard import jaccard_groups
-from riskframe.llm.language import LanguageField, identify_languages
+from riskframe.llm.language import LanguageField, fit_languages, identify_languages
 from riskframe.llm.pieces import PATTERN
 from riskframe.llm.token_files import pack, unpack
 from riskframe.llm.tool_calls import link_tool_calls
@@ -134,6 +134,18 @@ def test_languages_and_toxicity_of_held_out_texts(spark, mid_dir):
     assert np.mean([r.toxic == r.predicted for r in rows]) > 0.9
 
 
+def test_rare_languages_are_known(spark):
+    # Made-up languages, each with its own letters; "rare" has one text of 6,001.
+    rng = random.Random(5)
+    text = lambda letters: " ".join("".join(rng.choices(letters, k=5)) for _ in range(30))
+    rows = [(i, text("abcdef"), "one") if i % 2 else (i, text("ghijkl"), "two") for i in range(6000)] + [(6000, text("uvwxyz"), "rare")]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    field = fit_languages(table, table.doc_id >= 0)
+    assert field.languages == ["one", "rare", "two"]
+    new = spark.createDataFrame([(1, text("uvwxyz")), (2, text("abcdef"))], "doc_id long, text string")
+    assert {r.doc_id: r.lang_pred for r in identify_languages(new, field).collect()} == {1: "rare", 2: "one"}
+
+
 def test_models_without_training_rows(spark, docs):
     assert {r.lang_pred for r in identify_languages(docs, LanguageField([])).collect()} == {"und"}
     assert [ClauseGrammar().score(c) for c in ClauseGrammar().clauses(pa.array(["fine", None]))] == [0, 0]
