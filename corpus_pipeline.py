@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.llm.byte_bpe import encode_documents, read_ranks
+from riskframe.llm.components import saved
 from riskframe.llm.contamination import find_passages, is_contaminated
 from riskframe.llm.jaccard import MAX_BROADCAST_ROWS, jaccard_groups
 from riskframe.llm.language import UNKNOWN, fit_languages, identify_languages
@@ -35,9 +36,14 @@ def in_one_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that shares four fifths of its five-word shingles."""
-    copies = jaccard_groups(docs).where("component_id <> doc_id").select("doc_id")
-    return docs.join(small_side(copies, MAX_BROADCAST_ROWS), "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of each group that shares four fifths of its five-word shingles: the one with the smallest doc_id."""
+    # A doc_id may be null or repeated, so rows are numbered; that is written once, as the numbers depend on how rows are read.
+    rows = saved(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    groups = saved(jaccard_groups(rows, key="_row").select("_row", "component_id"), "groups")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("hash"), "_row")
+    kept = rows.select("_row", order.alias("order")).join(groups, "_row").groupBy("component_id").agg(F.min("order").alias("first")).select("first._row")
+    copies = saved(groups.join(kept, "_row", "left_anti").select("_row"), "copies")
+    return rows.join(small_side(copies, MAX_BROADCAST_ROWS), "_row", "left_anti").select(*docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 import tiktoken
 
+import corpus_pipeline
 import plain
 from riskframe.llm import jaccard, page_text, pieces, private_data, queries
 from riskframe.llm.byte_bpe import BytePairCodec, encode_documents, read_ranks
@@ -52,6 +53,14 @@ def test_jaccard_groups_in_many_blocks(docs, monkeypatch):
     assert got == plain.jaccard_groups(documents(), 5, 80)
 
 
+def test_one_row_of_each_group_of_copies_is_kept(spark):
+    # Made-up rows with repeated and null ids; id 2 has two texts, one of them a copy of id 1.
+    a, b, c = (" ".join(f"{x}{i}" for i in range(40)) for x in "abc")
+    rows = [(2, a), (1, a), (1, a), (None, a), (2, b), (None, c), (None, c), (5, None), (6, None)]
+    left = corpus_pipeline.without_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(map(tuple, left.collect()), key=str) == sorted([(1, a), (2, b), (None, c), (5, None), (6, None)], key=str)
+
+
 def test_passages_equal_plain_search(spark, docs):
     rows = documents()
     items = [(1, " ".join(rows[59][1].split()[:30])), (2, rows[5][1]), (3, "é 😀"), (4, None), (5, "w7"), (6, rows[5][1])]
