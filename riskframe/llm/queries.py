@@ -9,8 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.llm import private_data
+from riskframe.llm.archives import read_archives, write_archives
 from riskframe.llm.byte_bpe import encode_documents, read_ranks
 from riskframe.llm.contamination import find_passages, is_contaminated, item_digest
+from riskframe.llm.importance import resample
 from riskframe.llm.jaccard import jaccard_groups
 from riskframe.llm.language import fit_languages, identify_languages
 from riskframe.llm.page_text import main_text
@@ -96,3 +98,14 @@ def contaminated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     found = find_passages(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark"))
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), item_digest(F.col("items")).alias("items_sha256"),
                         is_contaminated(F.col("n_hit"), F.col("n_words")).alias("contaminated"))
+
+
+def importance_sample(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A quarter of the documents, drawn by how much they look like the benchmark texts, in exact order."""
+    return resample(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark"), percent=25, seed=7)
+
+
+def page_archives(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write all pages as WARC archives, then read them back with every record checked."""
+    manifest = write_archives(_table(spark, sf_dir, "pages"), work_path(spark, f"archives-{uuid.uuid4().hex}"))
+    return read_archives(manifest, payloads=False).drop("payload", "url")

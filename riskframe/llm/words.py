@@ -40,8 +40,9 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-# A value for each byte; capital ASCII letters share that of the small ones.
-_BYTE_VALUES = mixed(np.frombuffer(bytes(range(256)).lower(), np.uint8).astype(np.uint64) + np.uint64(1))
+# A value for each byte. In the second table capital ASCII letters share that of the small ones.
+EXACT_BYTES = mixed(np.arange(1, 257, dtype=np.uint64))
+FOLDED_BYTES = EXACT_BYTES[np.frombuffer(bytes(range(256)).lower(), np.uint8)]
 
 
 def power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -78,25 +79,27 @@ def small_batches(batches: Iterator[pa.RecordBatch], column: int = -1) -> Iterat
             yield batch.slice(first, end - first)
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Start, end and hash of every word, and where each row's words begin (rows + 1 numbers).
-
-    Capital ASCII letters count as small ones. Words never run on from one row into the next.
-    """
-    n = len(data)
-    if not n:
-        none = np.zeros(0, np.int64)
-        return none, none, np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
-    cut = np.zeros(n + 1, bool)
+def word_bounds(data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of every word, and where each row's words begin (rows + 1 numbers); words never run on from one row into the next."""
+    cut = np.zeros(len(data) + 1, bool)
     cut[offsets] = True
-    inside = np.zeros(n + 2, bool)
+    inside = np.zeros(len(data) + 2, bool)
     inside[1:-1] = in_word[data]
     starts = np.flatnonzero(inside[1:-1] & (~inside[:-2] | cut[:-1]))
     ends = np.flatnonzero(inside[1:-1] & (~inside[2:] | cut[1:])) + 1
-    powers, inverses = power_tables(n + 1)
-    sums = np.zeros(n + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * powers[:n], out=sums[1:])
-    return starts, ends, mixed((sums[ends] - sums[starts]) * inverses[starts]), np.searchsorted(starts, offsets)
+    return starts, ends, np.searchsorted(starts, offsets)
+
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray, byte_values: np.ndarray = FOLDED_BYTES) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and hash of every word, and where each row's words begin (rows + 1 numbers).
+
+    Capital ASCII letters count as small ones unless ``byte_values`` tells them apart.
+    """
+    starts, ends, at = word_bounds(data, offsets, in_word)
+    powers, inverses = power_tables(len(data) + 1)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(byte_values[data] * powers[: len(data)], out=sums[1:])
+    return starts, ends, mixed((sums[ends] - sums[starts]) * inverses[starts]), at
 
 
 def sequence_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
