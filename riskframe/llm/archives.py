@@ -73,7 +73,7 @@ def parse_record(data: bytes) -> Record:
     headers: dict[str, str] = {}
     for line in lines:
         name, colon, value = line.partition(":")
-        if not colon or not name or name in headers and name != "WARC-Concurrent-To":
+        if not colon or not re.fullmatch(r"\S+", name) or name in headers and name != "WARC-Concurrent-To":
             errors.append(f"header {name[:40]}")
         headers[name] = value.strip()
     errors += [f"no {name}" for name in MANDATORY if name not in headers]
