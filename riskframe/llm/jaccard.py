@@ -2,12 +2,12 @@
 
 The join has three steps, none of which compares all documents with all:
 
-1. *Keys.* Put the n-grams of all sets in one common order. Two sets with a
-   Jaccard similarity of at least t then share one of the first (1 - t) n + 1
-   n-grams of each, whatever the order is. Rare n-grams come first here, so
-   that lines which many documents repeat make no candidates. Documents that
-   share such a key are candidates. Equal sets are merged before, so a text
-   copied a million times is compared once.
+1. *Keys.* Each set is dealt into more parts than the number of n-grams in
+   which similar sets can differ, so similar sets agree in whole parts. The
+   contents of a part, as a hash, are a key; documents that share a key are
+   candidates. A sentence or line that many documents repeat rarely fills a
+   part, so it makes few candidates. Equal sets are merged before, so a text copied a
+   million times is compared once.
 2. *Signature trees.* Candidates that hang together are brought into one task,
    in blocks of bounded size: large groups first as bitmaps alone, and what
    these can't tell apart as texts. There each set becomes a bitmap. A tree node
@@ -90,14 +90,45 @@ def _bucket(grams: np.ndarray) -> np.ndarray:
 
 
 def set_keys(grams: np.ndarray, percent: int, counts: np.ndarray) -> np.ndarray:
-    """The rarest n-grams of a set by ``counts``; sets as similar as ``percent`` share at least one."""
-    if not len(grams):
-        return grams
-    often = counts[_bucket(grams)]
+    """Keys of a set of sorted n-grams; two different sets as similar as ``percent`` share at least one.
+
+    Similar sets differ in at most d n-grams. Dealt by their hash into more than
+    d parts, they agree in whole parts, so a key stands for all n-grams of
+    a part. Sets that merely share a sentence seldom agree in one. How many
+    parts there are depends on the size of a set, in classes that double; a set
+    that may have partners in the class below has keys for that, too. In one
+    common order, with parts of rare n-grams by ``counts`` first, the first d + 1 parts suffice.
+    """
+    differ = len(grams) * (100 - percent) // percent
+    if not differ:
+        return np.zeros(0, np.uint64)
+    often, scrambled, keys = counts[_bucket(grams)], mixed(grams), []
+    above = len(grams).bit_length()
+    for size_class in (above, above - 1):
+        if size_class < above and -(-len(grams) * percent // 100) >= 1 << size_class:
+            continue
+        most = ((1 << size_class) - 1) * (100 - percent) // percent  # n-grams in which a pair with a set of this class can differ
+        if not most:
+            continue
+        part = (grams >> np.uint64(32)) * np.uint64(most + most // 10 + 2) >> np.uint64(32)
+        first = np.flatnonzero(np.concatenate(([True], part[1:] != part[:-1])))
+        rarest = np.minimum.reduceat(often, first)
+        token = mixed(np.add.reduceat(scrambled, first) + np.uint64(size_class))
+        fullness = np.minimum(np.diff(np.append(first, len(grams))), 255).astype(np.uint64)
+        place = np.frexp(rarest)[1].astype(np.uint64) << np.uint64(58) | (np.uint64(255) - fullness) << np.uint64(50) | token >> np.uint64(14)
+        last = min(differ, most)
+        if last >= len(first):  # so few parts have n-grams that all could differ
+            keys += [token, _rarest(grams, percent, often)]
+        else:
+            # An n-gram alone in its bucket is in no other document. Ties at the border all count, so that the order is the same for every set.
+            keys.append(token[(place <= np.partition(place, last)[last]) & (rarest > 1)])
+    return np.unique(np.concatenate(keys)) if keys else np.zeros(0, np.uint64)
+
+
+def _rarest(grams: np.ndarray, percent: int, often: np.ndarray) -> np.ndarray:
+    """The rarest n-grams of a set, of which any similar set has at least one."""
     place = often.astype(np.uint64) << np.uint64(32) | grams >> np.uint64(32)
     last = len(grams) * (100 - percent) // 100
-    # Ties at the border all count, so that the order is the same for every set.
-    # An n-gram alone in its bucket is in no other document.
     return grams[(place <= np.partition(place, last)[last]) & (often > 1)]
 
 

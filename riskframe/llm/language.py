@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.llm.components import saved
-from riskframe.llm.pieces import LETTER, character_classes
+from riskframe.llm.pieces import LETTER, character_classes, character_ranges
 from riskframe.llm.words import mixed, power_tables, slices, small_batches
 from riskframe.operators.cumulative import small_side
 
@@ -40,9 +40,10 @@ UNKNOWN = "und"
 def small_letters() -> np.ndarray:
     """For each code point that of its small letter."""
     out = np.arange(0x110000, dtype=np.uint32)
-    for c in regex.findall(r"[\p{Lu}\p{Lt}]", "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))):
-        if len(c.lower()) == 1:
-            out[ord(c)] = ord(c.lower())
+    for characters in character_ranges():
+        for c in regex.findall(r"[\p{Lu}\p{Lt}]", characters):
+            if len(c.lower()) == 1:
+                out[ord(c)] = ord(c.lower())
     return out
 
 

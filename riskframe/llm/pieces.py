@@ -26,14 +26,21 @@ SPACE, LETTER, NUMBER, SIGN = range(4)
 MOST_REMEMBERED = 400_000
 
 
+def character_ranges() -> Iterator[str]:
+    """All characters in order, in strings of bounded size (a worker's memory counts)."""
+    for start in range(0, 0x110000, 1 << 14):
+        codes = np.arange(start, start + (1 << 14), dtype="<u4")
+        yield codes[(codes < 0xD800) | (codes > 0xDFFF)].tobytes().decode("utf-32-le")
+
+
 @lru_cache(maxsize=1)
 def character_classes() -> np.ndarray:
     """The class of every code point."""
-    every = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
     out = np.full(0x110000, SIGN, np.uint8)
-    for kind, name in ((SPACE, "White_Space"), (LETTER, "L"), (NUMBER, "N")):
-        found = "".join(regex.findall(rf"\p{{{name}}}+", every))
-        out[np.frombuffer(found.encode("utf-32-le"), np.uint32)] = kind
+    for characters in character_ranges():
+        for kind, name in ((SPACE, "White_Space"), (LETTER, "L"), (NUMBER, "N")):
+            found = "".join(regex.findall(rf"\p{{{name}}}+", characters))
+            out[np.frombuffer(found.encode("utf-32-le"), np.uint32)] = kind
     return out
 
 

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 
 # Text is hashed in slices of about this many bytes, so that the working arrays
 # stay small; a longer single text forms a slice of its own.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
