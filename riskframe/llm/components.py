@@ -53,13 +53,20 @@ def _thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(nodes[roots[keep]]), pa.array(nodes[keep])], ["a", "b"])
 
 
+# Rounds in which links lead to smaller ids. Most groups are stars or nearly so, and end within these.
+ROUNDS_BY_ID = 3
+
+
 def components(links: DataFrame) -> DataFrame:
     """(id, component) for every node of ``links`` (a, b: long); a component is named by its smallest id.
 
-    Each round maps every node to the smallest of itself and its neighbours and
-    carries the links over to those, until none is left between different
-    nodes. The smallest node of a component always maps to itself, and the
-    number of rounds grows with the logarithm of the longest path. Only
+    Each round maps every node to one of its neighbours or itself and carries
+    the links over to those, until none is left between different nodes. At
+    first that is the node with the smallest id. A long chain of rising ids
+    would lose only its last node in such a round, so later rounds take the node with the smallest
+    hash, another hash each time, which leaves a fixed share of a chain. In every
+    other one of them a node with a single neighbour goes to that, which ends stars.
+    The number of rounds so grows with the logarithm of the longest path. Only
     minima are aggregated, so a node with very many links is no hot spot.
     """
     schema = "a long, b long"
@@ -67,17 +74,30 @@ def components(links: DataFrame) -> DataFrame:
     layers = []
     while not links.isEmpty():
         both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        step = saved(both.groupBy(F.col("a").alias("id")).agg(F.min("b").alias("to")).select("id", F.least("id", "to").alias("to")), "step")
+        turn = len(layers) - ROUNDS_BY_ID
+        order = lambda node: F.struct((F.col(node) if turn < 0 else F.xxhash64(node, F.lit(turn))).alias("place"), F.col(node).alias("node"))
+        nearest = both.groupBy(F.col("a").alias("id")).agg(F.min(order("b")).alias("near"), F.count(F.lit(1)).alias("links"))
+        to = F.least("near", order("id"))["node"]
+        if turn >= 0 and turn % 2:
+            to = F.when(F.col("links") == 1, F.col("near.node")).otherwise(to)
+        step = saved(nearest.select("id", to.alias("to")), "step")
         layers.append(step)
         side = lambda name: step.select(F.col("id").alias(name), F.col("to").alias(f"to_{name}"))
-        links = saved(links.join(side("a"), "a").join(side("b"), "b").select(F.col("to_a").alias("a"), F.col("to_b").alias("b"))
+        links = saved(links.join(side("a"), "a").join(side("b"), "b").select(F.least("to_a", "to_b").alias("a"), F.greatest("to_a", "to_b").alias("b"))
                       .where("a <> b").mapInArrow(_thinned, schema).distinct(), "links")
     if not layers:
         return links.select(F.col("a").alias("id"), F.col("b").alias("component"))
+
+    def followed(labels: DataFrame, step: DataFrame) -> DataFrame:
+        return (labels.join(step.select(F.col("id").alias("component"), "to"), "component", "left")
+                .select("id", F.coalesce("to", "component").alias("component")))
+
     labels = layers[0].select("id", F.col("to").alias("component"))
     for step in layers[1:]:
-        labels = (labels.join(step.select(F.col("id").alias("component"), "to"), "component", "left")
-                  .select("id", F.coalesce("to", "component").alias("component")))
+        labels = followed(labels, step)
+    if len(layers) > ROUNDS_BY_ID:
+        labels = saved(labels, "labels")
+        labels = followed(labels, labels.groupBy(F.col("component").alias("id")).agg(F.min("id").alias("to")))
     return labels
 
 

@@ -156,7 +156,8 @@ def find_private_data(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
     Positions count characters from 0, and the end is exclusive. Spans of one
     kind never overlap; those of different kinds may. Null and empty texts have
-    none. Each row gives one row, also if its key is repeated or null. Columns
+    none. Each row gives one row, also if its key is repeated or null; terms are
+    looked up by key, so a row without one keeps them. Columns
     of ``docs`` with the names of kinds are replaced.
     """
     docs = docs.drop(*KINDS, "term")
@@ -165,12 +166,12 @@ def find_private_data(docs: DataFrame, key: str = "doc_id", text: str = "text",
     for k in KINDS:
         some = some | (F.size(f"_{k}") > 0)
     found = saved(marked.where(some).select(key, text, *[f"_{k}" for k in KINDS]), "protected")
-    terms = revealing_terms(found, docs, key, text, rule).select(F.col(key).alias("_key"), "terms")
+    terms = revealing_terms(found, marked, key, text, rule).select(F.col(key).alias("_key"), F.col("terms").alias("_terms"))
     value = F.coalesce(F.col(text), F.lit(""))
     # The terms of a document as one pattern; terms have no signs, so nothing needs escaping.
-    pattern = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}])(?:"), F.array_join("terms", "|"), F.lit(r")(?![\p{L}\p{N}])"))
+    pattern = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}])(?:"), F.array_join("_terms", "|"), F.lit(r")(?![\p{L}\p{N}])"))
     joined = marked.join(small_side(terms), F.col(key) == F.col("_key"), "left")
-    hits = F.when(F.col("terms").isNotNull(), F.regexp_extract_all(value, pattern, F.lit(0))).otherwise(F.array().cast("array<string>"))
+    hits = F.when(F.col("_terms").isNotNull(), F.regexp_extract_all(value, pattern, F.lit(0))).otherwise(F.array().cast("array<string>"))
     joined = joined.withColumn("_hits", hits).withColumn("_gaps", F.when(F.size("_hits") > 0, F.split(value, pattern, -1)))
     return joined.select(*docs.columns, *[F.col(f"_{k}").alias(k) for k in KINDS], _spans(F.col("_hits"), F.col("_gaps")).alias("term"))
 
