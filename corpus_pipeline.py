@@ -27,51 +27,59 @@ from riskframe.session import work_path
 LEAST_SHARE = 0.5
 
 
+def _apart(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``doc_`` before every column name, so that no column clashes with those that a stage adds."""
+    return docs.toDF(*[f"doc_{c}" for c in docs.columns])
+
+
+def _restored(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` from ``rows`` that were named apart, with n_chars, if there, brought up to date."""
+    length = F.length("doc_text").cast(docs.schema["n_chars"].dataType) if "n_chars" in docs.columns else None
+    return rows.select(*[(length if c == "n_chars" else F.col(f"doc_{c}")).alias(c) for c in docs.columns])
+
+
 def in_one_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without letters and those in which no language prevails."""
-    field = fit_languages(docs, F.lit(True))
-    rest = [c for c in docs.columns if c != "doc_id"]
-    found = identify_languages(docs.toDF(*[f"doc_{c}" if c != "doc_id" else c for c in docs.columns]), field, text="doc_text", keep=[f"doc_{c}" for c in rest])
-    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_SHARE)).select(*[F.col(c if c == "doc_id" else f"doc_{c}").alias(c) for c in docs.columns])
+    """Drop texts without letters, null and empty ones among them, and those in which no language prevails."""
+    field, named = fit_languages(docs, F.lit(True)), _apart(docs)
+    found = identify_languages(named, field, key="doc_doc_id", text="doc_text", keep=[c for c in named.columns if c != "doc_doc_id"])
+    kept = found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_SHARE))
+    return kept.select(*[F.col(f"doc_{c}").alias(c) for c in docs.columns])
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group that shares four fifths of its five-word shingles: the one with the smallest doc_id."""
+    """Keep one row of each group that shares four fifths of its five-word shingles: the one with the smallest doc_id.
+
+    Texts without words are in no group, and all stay.
+    """
     # A doc_id may be null or repeated, so rows are numbered; that is written once, as the numbers depend on how rows are read.
-    rows = saved(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
-    groups = saved(jaccard_groups(rows, key="_row").select("_row", "component_id"), "groups")
-    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("hash"), "_row")
-    kept = rows.select("_row", order.alias("order")).join(groups, "_row").groupBy("component_id").agg(F.min("order").alias("first")).select("first._row")
-    copies = saved(groups.join(kept, "_row", "left_anti").select("_row"), "copies")
-    return rows.join(small_side(copies, MAX_BROADCAST_ROWS), "_row", "left_anti").select(*docs.columns)
+    rows = saved(_apart(docs).withColumn("row", F.monotonically_increasing_id()), "numbered")
+    groups = saved(jaccard_groups(rows, key="row", text="doc_text").select("row", "component_id"), "groups")
+    order = F.struct(F.col("doc_doc_id").isNull().alias("unnamed"), "doc_doc_id", F.xxhash64("doc_text").alias("hash"), "row")
+    kept = rows.select("row", order.alias("order")).join(groups, "row").groupBy("component_id").agg(F.min("order").alias("first")).select("first.row")
+    copies = saved(groups.join(kept, "row", "left_anti").select("row"), "copies")
+    left = rows.join(small_side(copies, MAX_BROADCAST_ROWS), "row", "left_anti")
+    return left.select(*[F.col(f"doc_{c}").alias(c) for c in docs.columns])
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut benchmark passages out of contaminated texts; drop texts of which nothing is left."""
-    items = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    named = docs.toDF(*[f"doc_{c}" if c != "doc_id" else c for c in docs.columns])
-    found = find_passages(named, items, text="doc_text", keep=[c for c in named.columns if c != "doc_id"])
+    """Cut benchmark passages out of contaminated texts; drop texts of which nothing is left. Null and empty texts stay as they are."""
+    items, named = spark.read.parquet(f"{sf_dir}/benchmark.parquet"), _apart(docs)
+    found = find_passages(named, items, key="doc_doc_id", text="doc_text", keep=[c for c in named.columns if c != "doc_doc_id"])
     text = F.when(is_contaminated(F.col("n_hit"), F.col("n_words")), F.col("clean_text")).otherwise(F.col("doc_text"))
-    columns = [F.col(c if c == "doc_id" else f"doc_{c}").alias(c) for c in docs.columns]
-    clean = found.withColumn("doc_text", text).where((F.trim("doc_text") != "") | (F.col("n_hit") == 0)).select(*columns)
-    return _counted(clean)
+    return _restored(found.withColumn("doc_text", text).where((F.trim("doc_text") != "") | (F.col("n_hit") == 0)), docs)
 
 
 def without_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data, and terms that give it away, by what kind of data it was."""
-    return _counted(find_private_data(docs).withColumn("text", sanitised("text")).select(*docs.columns))
+    """Replace personal data, and terms that give it away, by what kind of data it was. Null and empty texts stay as they are."""
+    rows = _apart(docs).withColumn("row", F.monotonically_increasing_id())
+    return _restored(find_private_data(rows, key="row", text="doc_text").withColumn("doc_text", sanitised("doc_text")), docs)
 
 
 def as_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Byte-level BPE token ids of every document."""
+    """Byte-level BPE token ids of every document; null and empty texts have none."""
     return encode_documents(docs, read_ranks(tokenizer_file(RANKS)), keep_ids=True)
 
 
-def _counted(docs: DataFrame) -> DataFrame:
-    """``docs`` with n_chars brought up to date where there is such a column."""
-    return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else docs
-
-
 STAGES = [
     ("language", in_one_language),
     ("near duplicates", without_near_duplicates),
