@@ -9,6 +9,8 @@ stage never repeats the work of those before it.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,10 +25,25 @@ from riskframe.llm.queries import RANKS, tokenizer_file
 from riskframe.operators.cumulative import small_side
 from riskframe.session import work_path
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+# Documents in an Arrow batch. Spark's own 10,000 would take tens of MB for each task, twice in the JVM.
+BATCH_DOCUMENTS = 1000
+
 # A text is kept if one language takes at least this share of its words.
 LEAST_SHARE = 0.5
 
 
+def in_small_batches(stage: Stage) -> Stage:
+    """``stage`` with documents passed to Python in small batches. The session keeps the setting, as Spark reads it when the result is written."""
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_DOCUMENTS)
+        return stage(spark, docs, sf_dir)
+
+    return run_stage
+
+
 def _apart(docs: DataFrame) -> DataFrame:
     """``docs`` with ``doc_`` before every column name, so that no column clashes with those that a stage adds."""
     return docs.toDF(*[f"doc_{c}" for c in docs.columns])
@@ -38,6 +55,7 @@ def _restored(rows: DataFrame, docs: DataFrame) -> DataFrame:
     return rows.select(*[(length if c == "n_chars" else F.col(f"doc_{c}")).alias(c) for c in docs.columns])
 
 
+@in_small_batches
 def in_one_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts without letters, null and empty ones among them, and those in which no language prevails."""
     field, named = fit_languages(docs, F.lit(True)), _apart(docs)
@@ -46,6 +64,7 @@ def in_one_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     return kept.select(*[F.col(f"doc_{c}").alias(c) for c in docs.columns])
 
 
+@in_small_batches
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group that shares four fifths of its five-word shingles: the one with the smallest doc_id.
 
@@ -61,6 +80,7 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
     return left.select(*[F.col(f"doc_{c}").alias(c) for c in docs.columns])
 
 
+@in_small_batches
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut benchmark passages out of contaminated texts; drop texts of which nothing is left. Null and empty texts stay as they are."""
     items, named = spark.read.parquet(f"{sf_dir}/benchmark.parquet"), _apart(docs)
@@ -75,6 +95,7 @@ def without_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return _restored(find_private_data(rows, key="row", text="doc_text").withColumn("doc_text", sanitised("doc_text")), docs)
 
 
+@in_small_batches
 def as_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Byte-level BPE token ids of every document; null and empty texts have none."""
     return encode_documents(docs, read_ranks(tokenizer_file(RANKS)), keep_ids=True)

@@ -1,16 +1,16 @@
 """Model stacking: align base-model scores per loan and fit a logistic
-meta-learner on the raw probabilities with MLlib."""
+meta-learner on the raw probabilities."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskframe.functions.columns import sigmoid
+
 
 def align(scores: DataFrame, models: Sequence[str]) -> DataFrame:
     """One row per loan, one score column per model (latest scored_at, then the
@@ -23,21 +23,45 @@ def align(scores: DataFrame, models: Sequence[str]) -> DataFrame:
     return wide.select("loan_id", *models, complete.alias("complete"))
 
 
-def fit_meta(rows: DataFrame, bases: Sequence[str], label: str = "y", c: float = 1.0) -> LogisticRegressionModel:
-    """L2 logistic regression with C = ``c``: MLlib minimises mean loss +
-    regParam/2 |w|^2, so regParam = 1 / (C n) gives the summed-loss objective."""
-    n = rows.count()
-    if n == 0:
-        raise ValueError("no complete rows to fit the stacker")
-    assembled = VectorAssembler(inputCols=list(bases), outputCol="features").transform(rows)
-    lr = LogisticRegression(featuresCol="features", labelCol=label, regParam=1.0 / (c * n), elasticNetParam=0.0,
-                            standardization=False, fitIntercept=True, maxIter=1000, tol=1e-12, family="binomial")
-    return lr.fit(assembled.withColumn(label, F.col(label).cast("double")))
-
-
-def predict_meta(model: LogisticRegressionModel, rows: DataFrame, bases: Sequence[str],
-                 output: str = "stack_score") -> DataFrame:
-    assembled = VectorAssembler(inputCols=list(bases), outputCol="features").transform(rows)
-    scored = model.transform(assembled)
-    return scored.withColumn(output, vector_to_array("probability")[1]).drop("features", "rawPrediction",
-                                                                           "probability", "prediction")
+def fit_stack(rows: DataFrame, bases: Sequence[str], label: str = "y", c: float = 1.0, max_steps: int = 100) -> dict[str, float]:
+    """Weight per base model, and ``intercept``, minimising the summed log loss plus |w|^2 / (2 ``c``).
+
+    Newton's method: each step is one aggregate over ``rows`` of the slope and
+    the curvature, a few numbers for the driver. Steps are halved for as long as
+    they don't lower the loss. ``rows`` need both outcomes.
+    """
+    terms = [*bases, "intercept"]
+    x = {**{b: F.col(b) for b in bases}, "intercept": F.lit(1.0)}
+    penalty = np.diag([1.0 / c] * len(bases) + [0.0])
+
+    def measured(w: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        z = sum((F.lit(float(v)) * x[t] for t, v in zip(terms, w)), F.lit(0.0))
+        p, y = sigmoid(z), F.col(label).cast("double")
+        loss = F.greatest(z, F.lit(0.0)) - y * z + F.log1p(F.exp(-F.abs(z)))
+        upper = [(i, j) for i in range(len(terms)) for j in range(i, len(terms))]
+        row = rows.agg(F.sum(loss), *[F.sum((p - y) * x[t]) for t in terms], *[F.sum(p * (1 - p) * x[terms[i]] * x[terms[j]]) for i, j in upper]).first()
+        curve = np.zeros((len(terms), len(terms)))
+        for (i, j), v in zip(upper, row[1 + len(terms):]):
+            curve[i, j] = curve[j, i] = v
+        return row[0] + w @ penalty @ w / 2, np.array(row[1 : 1 + len(terms)]) + penalty @ w, curve + penalty
+
+    w = np.zeros(len(terms))
+    loss, slope, curve = measured(w)
+    for _ in range(max_steps):
+        step = np.linalg.lstsq(curve, slope, rcond=None)[0]
+        while np.abs(step).max() > 1e-12:
+            later = measured(w - step)
+            if later[0] <= loss + 1e-12 * abs(loss):
+                break
+            step /= 2
+        else:
+            break
+        w, (loss, slope, curve) = w - step, later
+        if np.abs(step).max() < 1e-10:
+            break
+    return dict(zip(terms, w.tolist()))
+
+
+def stack_score(weights: dict[str, float], bases: Sequence[str]) -> Column:
+    """The stacked probability from a loan's base scores."""
+    return sigmoid(sum((F.lit(weights[b]) * F.col(b) for b in bases), F.lit(weights["intercept"])))

@@ -93,6 +93,7 @@ SCHEMAS = {
     "lender_export": LENDER_EXPORT,
     "model_runs": MODEL_RUNS,
     "model_scores": MODEL_SCORES,
+    "holdout_scores": MODEL_SCORES,
     "attributions": ATTRIBUTIONS,
     "stress_scenarios": STRESS_SCENARIOS,
 }
@@ -133,7 +134,7 @@ def write_loans_csv(loans: DataFrame, path: str) -> None:
 
 
 class LoanData:
-    """The six tables of one loan-risk data folder."""
+    """The tables of one loan-risk data folder."""
 
     def __init__(self, spark: SparkSession, base_dir: str):
         self.spark = spark
@@ -151,6 +152,10 @@ class LoanData:
     def model_scores(self) -> DataFrame:
         return read_table(self.spark, self.base_dir, "model_scores")
 
+    def holdout_scores(self) -> DataFrame:
+        """Scores of loans that no base model was trained on, with the columns of ``model_scores``."""
+        return read_table(self.spark, self.base_dir, "holdout_scores")
+
     def attributions(self) -> DataFrame:
         return read_table(self.spark, self.base_dir, "attributions")
 

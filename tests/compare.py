@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ["loan_book", "lender_export", "model_runs", "model_scores", "attributions", "stress_scenarios"]
+TABLES = ["loan_book", "lender_export", "model_runs", "model_scores", "holdout_scores", "attributions", "stress_scenarios"]
 
 
 def data_dir(scale: str) -> str:
