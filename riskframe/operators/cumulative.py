@@ -124,44 +124,53 @@ def hash_rank(df: DataFrame, strata: Sequence[str], hash_col: str, key: str,
 
 
 def exact_quantile_edges(df: DataFrame, keys: Sequence[str], value: str, bins: int = 10,
-                         buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                         accuracy: int = 10_000) -> DataFrame:
     """Linearly interpolated quantiles at k/bins, k = 0..bins, per group.
 
     Position k(n-1)/bins is split into an integer rank and a remainder so the
     interpolation weight is exact: edge = v[lo] + (v[lo+1] - v[lo]) * rem/bins.
     Returns one row per group: keys, ``n`` and ``edges`` (array of bins+1
-    doubles, ascending). Nulls are ignored. The distinct values with counts
-    are ranked with :func:`running_totals`, so no group sits in one task.
+    doubles, ascending). Nulls are ignored.
+
+    Approximate quantiles first give two values around each wanted one. Rows
+    between these brackets are only counted; values inside them, a few
+    thousandths of all, are ranked. An outlier therefore can't crowd all other
+    values into one task, as it would in ranges of equal width.
     """
     base, keys, constant = _keys_or_constant(df.filter(F.col(value).isNotNull()), keys)
-    # Distinct values with counts are read three times below (range, bucket
-    # totals, ranks); persisting them avoids re-scanning the source each time.
-    counts = base.groupBy(*keys, F.col(value).cast("double").alias("_v")).agg(
-        F.count(F.lit(1)).alias("_w")).persist(StorageLevel.MEMORY_AND_DISK)
-    r = running_totals(counts, keys, "_v", ["_w"], descending=False, buckets=buckets)
-    n = F.col("total__w")
-    start = F.col("cum__w") - F.col("_w")
-    end = F.col("cum__w") - 1
+    # Read twice: for the brackets and for the counts.
+    base = base.select(*keys, F.col(value).cast("double").alias("_v")).persist(StorageLevel.MEMORY_AND_DISK)
+    margin = 3 / accuracy
+    low = [max(k / bins - margin, 0.0) for k in range(bins + 1)]
+    high = [min(k / bins + margin, 1.0) for k in range(bins + 1)]
+    found = base.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.percentile_approx("_v", low + high, accuracy).alias("_q"),
+                                    F.min("_v").alias("_min"), F.max("_v").alias("_max"))
+    # In a group this small the brackets would be narrower than two ranks; it is ranked as a whole.
+    small = F.col("n") <= accuracy
+    brackets = small_side(found.select(
+        *keys, "n", F.when(small, F.array_repeat("_min", bins + 1)).otherwise(F.concat(F.array("_min"), F.slice("_q", 2, bins))).alias("_low"),
+        F.when(small, F.array_repeat("_max", bins + 1)).otherwise(F.concat(F.slice("_q", bins + 2, bins), F.array("_max"))).alias("_high")).cache())
+    v = F.col("_v")
+    bracket = sum(((F.col("_high")[k] < v).cast("int") for k in range(bins)), F.lit(0))
+    counts = join_on_keys(base, brackets, keys).withColumn("_b", bracket).groupBy(
+        *keys, "n", "_b", F.when(v >= F.col("_low")[F.col("_b")], v).alias("_v")).agg(F.count(F.lit(1)).alias("_w"))
+    before = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.groupBy(*keys, "_b").agg(F.sum("_w").alias("_s")).select(*keys, "_b", F.coalesce(F.sum("_s").over(before), F.lit(0)).alias("_off"))
+    inside = Window.partitionBy(*keys, "_b").orderBy(F.col("_v").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = join_on_keys(counts, offsets, keys + ["_b"]).withColumn("_end", F.col("_off") + F.sum("_w").over(inside) - 1).filter("_v IS NOT NULL")
+    n, end = F.col("n"), F.col("_end")
+    start = end - F.col("_w") + 1
+    # Ranks needed by quantile k: k(n-1) div bins, and the one after it when there is a remainder.
     ks = F.sequence(F.lit(0), F.lit(bins))
-    # Ranks needed by quantile k: lo = k(n-1) div bins, and lo + 1 when there is a remainder.
-
-    def lo_of(k):
-        return F.floor((k * (n - 1)) / F.lit(bins))
-
-    hits = r.select(
-        *keys, "_v", n.alias("n"),
-        F.filter(ks, lambda k: (lo_of(k) >= start) & (lo_of(k) <= end)).alias("_lo_k"),
-        F.filter(ks, lambda k: ((k * (n - 1)) % bins != 0) & (lo_of(k) + 1 >= start) & (lo_of(k) + 1 <= end)).alias("_hi_k"),
-    )
-    lo_rows = hits.select(*keys, "n", "_v", F.explode("_lo_k").alias("k"), F.lit(0).alias("_side"))
-    hi_rows = hits.select(*keys, "n", "_v", F.explode("_hi_k").alias("k"), F.lit(1).alias("_side"))
-    picked = lo_rows.unionByName(hi_rows).groupBy(*keys, "n", "k").agg(
-        F.max(F.when(F.col("_side") == 0, F.col("_v"))).alias("_vlo"),
-        F.max(F.when(F.col("_side") == 1, F.col("_v"))).alias("_vhi"),
-    )
-    rem = (F.col("k") * (F.col("n") - 1)) % bins
-    edge = F.when(rem == 0, F.col("_vlo")).otherwise(
-        F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * (rem.cast("double") / F.lit(float(bins))))
+    rank = lambda k: F.floor((k * (n - 1)) / F.lit(bins))
+    held = lambda r: (r >= start) & (r <= end)
+    sides = F.transform(F.filter(ks, lambda k: held(rank(k)) | held(rank(k) + 1)), lambda k: F.struct(
+        k.alias("k"), F.when(held(rank(k)), F.col("_v")).alias("lo"), F.when(held(rank(k) + 1), F.col("_v")).alias("hi")))
+    picked = ranked.select(*keys, "n", F.explode(sides).alias("_p")).groupBy(*keys, "n", "_p.k").agg(F.max("_p.lo").alias("_lo"), F.max("_p.hi").alias("_hi"))
+    rem = (F.col("k") * (n - 1)) % bins
+    edge = F.when(rem == 0, F.col("_lo")).otherwise(F.col("_lo") + (F.col("_hi") - F.col("_lo")) * (rem.cast("double") / F.lit(float(bins))))
+    # A wanted value outside its bracket would be missing here; better no result than a wrong one.
+    edge = F.coalesce(edge, F.raise_error(F.lit("an approximate quantile is further off than its accuracy allows")).cast("double"))
     out = picked.groupBy(*keys, "n").agg(
         F.transform(F.array_sort(F.collect_list(F.struct(F.col("k"), edge.alias("e")))), lambda s: s["e"]).alias("edges"))
     return out.drop(_ONE_KEY) if constant else out

@@ -27,6 +27,7 @@ import numpy as np
 import pandas as pd
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -44,6 +45,27 @@ def read_trees(spark: SparkSession, model_path: str) -> list[dict]:
     return [trees[k] for k in sorted(trees)]
 
 
+def rule_tree(rule: tuple, names: Sequence[str]) -> dict:
+    """The nodes of a tree that is given as data, in the form of :func:`read_trees`.
+
+    A rule is (feature, cut, yes, no), with rules for loans below the cut and for
+    the others, or a leaf (value, cover); cover is the number of loans behind it."""
+    nodes: dict[int, tuple] = {}
+
+    def add(part: tuple) -> int:
+        number = len(nodes)
+        nodes[number] = ()
+        if len(part) == 2:
+            nodes[number] = (part[0], float(part[1]), -1, -1, -1, None)
+        else:
+            yes, no = add(part[2]), add(part[3])
+            nodes[number] = (0.0, nodes[yes][1] + nodes[no][1], yes, no, names.index(part[0]), part[1])
+        return number
+
+    add(rule)
+    return nodes
+
+
 def leaf_paths(nodes: dict) -> list[tuple[float, list[tuple[int, float, bool, float]]]]:
     """(leaf value, [(feature, threshold, goes_left, count_ratio), ...]) per leaf."""
     out = []
@@ -75,8 +97,10 @@ def expected_value(leaves: list[tuple]) -> float:
     return float(sum(v * math.prod(z) for v, _, z, _ in leaves))
 
 
-def shap_values(x: np.ndarray, leaves: list[tuple], n_features: int) -> np.ndarray:
-    """Attributions (rows x features) for a batch of feature rows."""
+def shap_values(x: np.ndarray, leaves: list[tuple], n_features: int, strict: bool = False) -> np.ndarray:
+    """Attributions (rows x features) for a batch of feature rows.
+
+    MLlib's trees send values up to the threshold left; with ``strict`` only those below it go there."""
     n = x.shape[0]
     phi = np.zeros((n, n_features))
     for value, feats, z, conds in leaves:
@@ -85,7 +109,8 @@ def shap_values(x: np.ndarray, leaves: list[tuple], n_features: int) -> np.ndarr
             continue
         ones = {j: np.ones(n, dtype=bool) for j in feats}
         for f, thr, left in conds:
-            ones[f] &= (x[:, f] <= thr) if left else (x[:, f] > thr)
+            below = x[:, f] < thr if strict else x[:, f] <= thr
+            ones[f] &= below if left else ~below
         o = [ones[j].astype(float) for j in feats]
         weights = [math.factorial(k) * math.factorial(d - k - 1) / math.factorial(d) for k in range(d)]
         for a, i in enumerate(feats):
@@ -104,19 +129,20 @@ def shap_values(x: np.ndarray, leaves: list[tuple], n_features: int) -> np.ndarr
 
 
 def attributions(rows: DataFrame, features_col: str, names: Sequence[str], leaves: list[tuple],
-                 key: str = "loan_id") -> DataFrame:
-    """Long table (key, feature, feature_value, attribution) for every row."""
+                 key: str = "loan_id", strict: bool = False) -> DataFrame:
+    """Long table (key, feature, feature_value, attribution) for every row; ``features_col`` is a vector or an array."""
     names = list(names)
     schema = T.StructType([T.StructField(key, T.LongType()), T.StructField("feature", T.StringType()),
                            T.StructField("feature_value", T.DoubleType()), T.StructField("attribution", T.DoubleType())])
-    arr = rows.select(key, vector_to_array(features_col).alias("_x"))
+    is_array = isinstance(rows.schema[features_col].dataType, T.ArrayType)
+    arr = rows.select(key, (F.col(features_col) if is_array else vector_to_array(features_col)).alias("_x"))
 
     def run(batches):
         for pdf in batches:
             if pdf.empty:
                 continue
             x = np.vstack(pdf["_x"].to_numpy()).astype(float)
-            phi = shap_values(x, leaves, len(names))
+            phi = shap_values(x, leaves, len(names), strict)
             n, m = x.shape
             yield pd.DataFrame({key: np.repeat(pdf[key].to_numpy(), m), "feature": np.tile(np.array(names), n),
                                 "feature_value": x.reshape(-1), "attribution": phi.reshape(-1)})

@@ -140,3 +140,15 @@ def test_categorical_psi_counts_categories_of_either_side(spark):
     p = {"x": 50 / 110, "y": 50 / 110, None: 10 / 110, "z": 1e-6}
     q = {"x": 0.8, "y": 1e-6, None: 1e-6, "z": 0.2}
     assert got == pytest.approx(sum((q[k] - p[k]) * np.log(q[k] / p[k]) for k in p))
+
+
+def test_isotonic_fit_in_many_ranges_equals_one_pass(spark, monkeypatch):
+    monkeypatch.setattr(cal, "RANGE_SCORES", 20)
+    monkeypatch.setattr(cal, "RANGES_AT_ONCE", 3)
+    rng = np.random.default_rng(12)
+    # Nearly all scores lie within a thousandth of each other.
+    p = np.append(0.5 + rng.random(900) / 1000, rng.random(60))
+    y = (rng.random(960) < p).astype(int)
+    df = spark.createDataFrame([("a", int(b), float(a)) for a, b in zip(p, y)] + [("b", 1, 0.3), ("b", 0, 0.3)], "g string, y int, p double")
+    got = sorted((r.x_first, r.x_last, r.value) for r in cal.fit_isotonic(df, ["g"]).collect() if r.g == "a")
+    assert got == [(e[2], e[3], e[0] / e[1]) for e in _pava(list(p), list(y))]

@@ -60,3 +60,26 @@ def test_attributions_sum_to_margin_and_match_brute_force(spark):
     got = treeshap.shap_values(x, leaves, 3)
     for row, g in zip(x, got):
         assert g == pytest.approx(_brute(trees, model.treeWeights, row, 3), abs=1e-9)
+
+
+def test_given_trees_equal_brute_force(spark, small_dir):
+    from riskframe.plans.explanations import rule_attributions
+    from riskframe.plans.preparation import design_matrix
+    # Made-up trees; the second feature is no column of the design matrix and counts as 0.
+    rules = [("fico", 700, ("dti", 20, (0.3, 250), (1.1, 150)), ("fico", 740, (-0.9, 400), (-0.2, 200))), ("purpose_nothing", 0.5, ("dti", 10, (0.1, 3), (0.5, 2)), (2.0, 5))]
+    names = ["dti", "fico", "purpose_nothing"]
+    trees = [treeshap.rule_tree(rule, names) for rule in rules]
+    x = {}
+    for r in design_matrix(spark, small_dir).filter(F.col("feature").isin(names)).collect():
+        x.setdefault(r.loan_id, dict.fromkeys(names, 0.0))[r.feature] = r.value
+    x = {loan: [v[n] for n in names] for loan, v in sorted(x.items())}
+    got = {}
+    for r in rule_attributions(spark, small_dir, rules).collect():
+        got.setdefault(r.loan_id, {})[r.feature] = r.attribution
+        base = r.base_value
+    assert set(got) == set(x) and all(set(a) == set(names) for a in got.values())
+    # The plain version sends values up to the cut left, so it gets values a little larger.
+    for loan in list(x)[:40]:
+        raised = [v + 1e-9 for v in x[loan]]
+        assert [got[loan][n] for n in names] == pytest.approx((_brute(trees, [0.5, 0.5], raised, 3)).tolist())
+        assert base + sum(got[loan].values()) == pytest.approx(sum(_value(t, raised, {0, 1, 2}) for t in trees))
