@@ -163,6 +163,15 @@ def test_models_without_training_rows(spark, docs):
 def test_page_text():
     page = '<title>x</title><nav>menu</nav><article><h1>T</h1><p>a &amp;\n b<p>c<!-- no --><form>f</form></article><footer>z</footer>'
     assert page_text.page_blocks(page) == (["T", "a & b", "c"], [])
+    # Wrappers of whole pages, and names that only contain one of an aside.
+    for page, blocks in {
+        '<div class="site has-sidebar"><article>a</article></div>': ["a"],
+        '<div id="promo"><main><p>a</main><div class="comments"><article>late</article></div></div>': ["a"],
+        '<article><p class="share-price">1.20<figure><figcaption>view</figcaption></figure></article>': ["1.20", "view"],
+        '<article>a<div class="ad">x</div><div class="wide site-footer">y</div><div id=related-posts>z</div></article>': ["a"],
+        '<aside class="x"><article>teaser</article></aside><article>a</article>': ["a"],
+    }.items():
+        assert page_text.page_blocks(page)[0] == blocks
     shared = "one two three four five six seven eight".split()
     flags = page_text.repeated_words([[[*shared, "own"]], [["other", *shared]], [["single"]]])
     assert flags[0][0].tolist() == [True] * 8 + [False] and flags[1][0].tolist() == [False] + [True] * 8 and not flags[2][0].any()
