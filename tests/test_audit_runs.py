@@ -3,6 +3,7 @@
 import datetime
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from riskframe.plans import conformal, drift, fairness
@@ -34,5 +35,8 @@ def test_late_baseline_loans_refresh_every_month(spark, small_dir, tmp_path):
     drift.monthly_drift_monitor(spark, str(tmp_path / "before"), str(tmp_path / "out")).count()
     again = drift.monthly_drift_monitor(spark, str(tmp_path / "after"), str(tmp_path / "out")).collect()
     fresh = drift.monthly_drift_monitor(spark, str(tmp_path / "after"), str(tmp_path / "new")).collect()
-    assert sorted(map(tuple, again)) == sorted(map(tuple, fresh))
+    again, fresh = ({(r.month, r.feature): r for r in rows} for rows in (again, fresh))
+    assert {k: r.status for k, r in again.items()} == {k: r.status for k, r in fresh.items()}
+    # Spark adds doubles in varying order.
+    assert {k: r.psi for k, r in again.items()} == pytest.approx({k: r.psi for k, r in fresh.items()}, rel=1e-9)
     assert spark.conf.get("spark.sql.sources.partitionOverwriteMode") == mode
