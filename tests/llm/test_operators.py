@@ -10,7 +10,7 @@ import tiktoken
 
 import corpus_pipeline
 import plain
-from riskframe.llm import jaccard, page_text, pieces, private_data, queries
+from riskframe.llm import contamination, jaccard, page_text, pieces, private_data, queries
 from riskframe.llm.byte_bpe import BytePairCodec, encode_documents, read_ranks
 from riskframe.llm.contamination import find_passages
 from riskframe.llm.jaccard import jaccard_groups
@@ -61,14 +61,30 @@ def test_one_row_of_each_group_of_copies_is_kept(spark):
     assert sorted(map(tuple, left.collect()), key=str) == sorted([(1, a), (2, b), (None, c), (5, None), (6, None)], key=str)
 
 
-def test_passages_equal_plain_search(spark, docs):
+@pytest.mark.parametrize("part_bytes", [contamination.PART_BYTES, 60])
+def test_passages_equal_plain_search(spark, docs, part_bytes):
     rows = documents()
     items = [(1, " ".join(rows[59][1].split()[:30])), (2, rows[5][1]), (3, "é 😀"), (4, None), (5, "w7"), (6, rows[5][1])]
+    items += [(7, " ".join(rows[59][1].split()[20:45])), (8, "w7 w8"), (9, " ".join(rows[58][1].split()[:7]))]
     table = spark.createDataFrame(items, "item_id long, text string")
-    for r in find_passages(docs, table).collect():
+    for r in find_passages(docs, table, part_bytes=part_bytes).collect():
         assert (r.n_words, r.n_hit, r["items"]) == plain.benchmark_hits(dict(rows)[r.doc_id], items)
 
 
+def test_passages_of_random_items_equal_plain_search():
+    # Made-up texts of few words, so that passages repeat within and across items.
+    rng = random.Random(8)
+    text = lambda n: " ".join(rng.choices("abcd", k=n))
+    for window in (3, 5, 13):
+        items = [(i, text(rng.randrange(0, 30))) for i in range(12)]
+        automaton = contamination.PassageAutomaton(items, window)
+        texts = [text(rng.randrange(0, 80)) for _ in range(60)]
+        for row, (words, spans, _, names) in zip(texts, automaton.scan(pa.array(texts))):
+            assert (words, sum(b - a for a, b in spans), sorted(names)) == plain.benchmark_hits(row, items, window)
+    empty = contamination.PassageAutomaton([])
+    assert list(empty.scan(pa.array(["a b", None]))) == [(2, [], [], set()), (0, [], [], set())]
+
+
 def test_byte_bpe_equals_library(docs):
     ranks = read_ranks(queries.tokenizer_file(queries.RANKS))
     library = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
