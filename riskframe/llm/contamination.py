@@ -33,8 +33,8 @@ from riskframe.llm.components import saved
 from riskframe.llm.words import ALPHANUMERIC, sequence_hashes, slices, small_batches, word_hashes
 
 WINDOW = 13
-# Item text in one automaton.
-PART_BYTES = 16 << 20
+# Item text in one automaton: it takes about 8 bytes for each byte of text, and 60 while it is built.
+PART_BYTES = 8 << 20
 
 
 class _Growing:
