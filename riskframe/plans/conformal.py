@@ -53,7 +53,10 @@ def _fit_cte(alphas: str = "0.1e0") -> str:
     return _FIT_CTE.format(alphas=alphas)
 
 
-CONFORMAL_FIT_SQL = f"""WITH {_fit_cte()} SELECT run_id, q_hat, alpha, n_calibration FROM fit"""
+# The scored set and each run's threshold at an alpha of 0.1 (``fit``), as CTEs.
+FIT_SQL = _fit_cte()
+
+CONFORMAL_FIT_SQL = f"""WITH {FIT_SQL} SELECT run_id, q_hat, alpha, n_calibration FROM fit"""
 
 
 def conformal_sets(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = ["loan_book", "lender_export", "model_runs", "model_scores", "holdout_scores", "attributions", "stress_scenarios"]
@@ -31,6 +32,8 @@ def _norm(v):
         return None
     if isinstance(v, float):
         return None if math.isnan(v) else v
+    if isinstance(v, (list, np.ndarray)):
+        return tuple(v)
     if hasattr(v, "item"):
         v = v.item()
         if isinstance(v, float) and math.isnan(v):
