@@ -8,11 +8,14 @@ order in which each comes after those whose results it uses.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.llm.components import saved
 from riskframe.operators.cumulative import small_side
+from riskframe.session import work_path
 
 # An argument with this text stands for the result of the call it names.
 REFERENCE = r'"\$([^"\\]+)"'
@@ -26,23 +29,27 @@ def steps(calls: DataFrame) -> DataFrame:
     ``calls`` has conv_id, call_id and uses (call ids). References to calls that
     don't exist are passed over. Calls that wait for each other in a circle have
     no step. There are as many rounds as the longest chain has calls.
+    Each round writes the calls that it places, and reads only those of the round before.
     """
     ids = ["conv_id", "call_id"]
+    spark = calls.sparkSession
+    path = work_path(spark, f"steps-{uuid.uuid4().hex}")
     wanted = calls.select(*ids, F.explode("uses").alias("used")).distinct()
     known = calls.select("conv_id", F.col("call_id").alias("used"))
     waits = saved(wanted.join(known, ["conv_id", "used"]), "waits")
-    waiting = waits.groupBy(*ids).agg(F.count(F.lit(1)).alias("needed"))
-    done = saved(calls.select(*ids).join(waiting, ids, "left_anti").withColumn("step", F.lit(1)), "steps")
-    waiting, last = saved(waiting, "waiting"), 0
-    while (count := done.count()) > last and not waiting.isEmpty():
-        last = count
-        ready = (waits.join(done.select("conv_id", F.col("call_id").alias("used"), "step"), ["conv_id", "used"])
-                 .groupBy(*ids).agg(F.count(F.lit(1)).alias("there"), (F.max("step") + 1).alias("step"))
-                 .join(waiting, ids).where("there = needed").select(*ids, "step"))
-        ready = saved(ready, "ready")
-        waiting = saved(waiting.join(ready, ids, "left_anti"), "waiting")
-        done = saved(done.union(ready), "steps")
-    return done
+    waiting = saved(waits.groupBy(*ids).agg(F.count(F.lit(1)).alias("needed")), "waiting")
+    placed, step = calls.select(*ids).join(waiting, ids, "left_anti"), 1
+    while True:
+        placed.write.parquet(f"{path}/step={step}")
+        if waiting.isEmpty():
+            break
+        there = spark.read.schema(placed.schema).parquet(f"{path}/step={step}").select("conv_id", F.col("call_id").alias("used"))
+        came = waits.join(there, ["conv_id", "used"]).groupBy(*ids).agg(F.count(F.lit(1)).alias("came"))
+        left = saved(waiting.join(came, ids, "left").select(*ids, (F.col("needed") - F.coalesce("came", F.lit(0))).alias("needed")), "waiting")
+        placed, waiting, step = left.where("needed = 0").select(*ids), left.where("needed > 0"), step + 1
+        if placed.isEmpty():
+            break
+    return spark.read.schema(calls.select(*ids, F.lit(1).alias("step")).schema).parquet(path)
 
 
 def argument_errors(arguments: Column, fields: Column) -> Column:
@@ -75,6 +82,7 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> D
     Rows without conversation or call id can't be linked and have no step.
     If an id is repeated, the first call by turn and text stands for all. A
     call without a result has none in its JSON, and says so in its errors.
+    Arguments that are no JSON stand in it as the text ``raw_arguments``.
     Results without a call are left out.
     """
     ids = ["conv_id", "call_id"]
@@ -90,5 +98,5 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> D
     problems = F.concat(argument_errors(F.col("values"), F.col("fields")),
                         F.when(F.col("step").isNull(), F.array(F.lit("no order"))).otherwise(F.array()),
                         F.when(F.col("content").isNull(), F.array(F.lit("no result"))).otherwise(F.array()))
-    body = F.to_json(F.struct(parsed.alias("arguments"), F.col("call_id").alias("id"), "name", F.col("content").alias("result")))
+    body = F.to_json(F.struct(parsed.alias("arguments"), F.col("call_id").alias("id"), "name", F.when(parsed.isNull(), F.col("arguments")).alias("raw_arguments"), F.col("content").alias("result")))
     return rows.select("conv_id", "step", "turn", "call_id", problems.alias("errors"), body.alias("json"))

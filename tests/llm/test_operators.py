@@ -2,11 +2,13 @@
 
 import os
 import random
+import zlib
 
 import numpy as np
 import pyarrow as pa
 import pytest
 import tiktoken
+import tokenizers
 
 import corpus_pipeline
 import plain
@@ -17,7 +19,7 @@ from riskframe.llm.jaccard import jaccard_groups
 from riskframe.llm.language import LanguageField, fit_languages, identify_languages
 from riskframe.llm.pieces import PATTERN
 from riskframe.llm.token_files import pack, unpack
-from riskframe.llm.tool_calls import link_tool_calls
+from riskframe.llm.tool_calls import link_tool_calls, steps
 from riskframe.llm.toxicity import ClauseGrammar
 from riskframe.llm.vectors import near_vectors
 
@@ -114,6 +116,11 @@ def test_token_files_give_every_document(spark, small_dir):
     rows = queries.packed_token_files(spark, small_dir).orderBy("doc_id").collect()
     assert len(rows) == spark.read.parquet(os.path.join(small_dir, "documents.parquet")).count()
     assert [r.start for r in rows] == np.concatenate(([0], np.cumsum([r.n_tokens for r in rows])[:-1])).tolist()
+    library = tokenizers.Tokenizer.from_file(queries.tokenizer_file("byte_bpe_50k.json"))
+    texts = {r.doc_id: r.text or "" for r in spark.read.parquet(os.path.join(small_dir, "documents.parquet")).select("doc_id", "text").collect()}
+    for r in rows:
+        ids = np.array([*library.encode(texts[r.doc_id], add_special_tokens=False).ids, 2], "<u4")
+        assert (r.n_tokens, r.ids_crc32) == (len(ids), zlib.crc32(ids.tobytes()))
 
 
 def test_private_values_equal_plain_patterns(spark):
@@ -210,3 +217,18 @@ def test_tool_calls(spark):
     got = {r.call_id: r for r in link_tool_calls(calls, results, tools).collect()}
     assert got["a"].json == '{"arguments":{"x":"q","y":1},"id":"a","name":"f","result":"r"}' and got["a"].errors == ["unknown y"]
     assert (got["a"].step, got["b"].step, got[None].step) == (1, 2, None) and "unknown tool" in got["d"].errors
+    assert '"raw_arguments":"junk $c"' in got["d"].json and "raw_arguments" not in got["a"].json
+
+
+def test_steps_equal_plain_order(spark):
+    # Made-up calls: each uses some earlier ones, an unknown one, or, in conversation 9, one of a circle.
+    rng = random.Random(4)
+    rows = [(c, f"k{i}", [f"k{j}" for j in rng.sample(range(i), min(i, rng.randrange(3)))] + ["gone"] * (i % 4 == 0)) for c in range(8) for i in range(12)]
+    rows += [(9, "a", ["b"]), (9, "b", ["a"]), (9, "c", ["a"]), (9, "d", []), (9, "e", ["d", "d"])]
+    want = {}
+    for c, call, uses in rows[:-5]:
+        want[c, call] = 1 + max([want[c, u] for u in uses if u != "gone"], default=0)
+    want |= {(9, "d"): 1, (9, "e"): 2}
+    schema = "conv_id long, call_id string, uses array<string>"
+    assert {(r.conv_id, r.call_id): r.step for r in steps(spark.createDataFrame(rows, schema)).collect()} == want
+    assert steps(spark.createDataFrame([], schema)).collect() == []
