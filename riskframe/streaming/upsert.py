@@ -1,8 +1,8 @@
 """Incremental load of the loan book into a curated table keyed by loan_id.
 
-The book is read as a file stream (one file per trigger when files are added
-in load order); each micro-batch is merged so that every loan keeps the row
-with the greatest ``loaded_at``. Loans arriving years after issue are merged
+The book is read as a file stream; each micro-batch is merged so that every
+loan keeps the row with the greatest ``loaded_at``. A run takes all new files
+as one batch, as each batch rewrites the parts of the table that it touches. Loans arriving years after issue are merged
 like any other. The stream checkpoint plus versioned merges make a stop and
 restart at any point finish with the same table.
 """
@@ -18,7 +18,7 @@ COLUMNS = [f.name for f in LOAN_BOOK.fields]
 
 
 def run_upsert(spark: SparkSession, source: str, table: str, checkpoint: str,
-               files_per_batch: int | None = 1, buckets: int = 64) -> DataFrame:
+               files_per_batch: int | None = None, buckets: int = 64) -> DataFrame:
     """Process everything available in ``source`` into ``table`` and return it."""
     stream = stream_source(spark, source, LOAN_BOOK, files_per_batch)
 
