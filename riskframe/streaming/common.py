@@ -78,6 +78,8 @@ def merge_batch(spark: SparkSession, batch: DataFrame, path: str, batch_id: int,
         old = spark.read.option("basePath", path).parquet(*prior)
         combined = old.select(*[F.col(f.name).cast(f.dataType) for f in batch.schema.fields]).unionByName(batch)
     merged = latest_per_key(combined, keys, order).withColumn(BUCKET, key_bucket(keys, buckets))
+    if partition_by:  # else every task writes a file into every folder
+        merged = merged.hint("rebalance", BUCKET, *partition_by)
     merged.write.mode("overwrite").partitionBy(BUCKET, *partition_by).parquet(f"{path}/v={batch_id}")
     batch.unpersist()
 

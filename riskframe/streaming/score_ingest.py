@@ -31,11 +31,12 @@ def classify(batch: DataFrame, loans: DataFrame) -> DataFrame:
 
 
 def run_ingest(spark: SparkSession, source: str, loans: DataFrame, table: str, quarantine: str,
-               checkpoint: str, files_per_batch: int | None = 1, buckets: int = 4) -> DataFrame:
+               checkpoint: str, files_per_batch: int | None = None, buckets: int = 4) -> DataFrame:
     """Process everything available in ``source`` into ``table`` and return it.
 
     The table is partitioned by run and split; ``buckets`` key buckets inside
-    each of those partitions bound what a micro-batch rewrites."""
+    each of those partitions bound what a micro-batch rewrites. A run takes all
+    new files as one batch, unless ``files_per_batch`` says otherwise."""
     stream = stream_source(spark, source, MODEL_SCORES, files_per_batch)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
