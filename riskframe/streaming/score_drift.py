@@ -50,7 +50,7 @@ def psi_by_day(counts: DataFrame, shares: DataFrame) -> DataFrame:
 
 
 def run_drift(spark: SparkSession, source: str, validation: DataFrame, table: str, checkpoint: str,
-              files_per_batch: int | None = 1) -> DataFrame:
+              files_per_batch: int | None = None) -> DataFrame:
     edges, shares = baseline(validation)
     edges = small_side(edges.cache())
     stream = stream_source(spark, source, MODEL_SCORES, files_per_batch)
