@@ -15,16 +15,18 @@ cross-entropy with the positive class weighted by negatives / positives.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskframe.functions.draws import key_hash
 
+SHARD_ROWS = 100_000  # training rows of one task
+
 
 def init_params(n_numeric: int, cardinalities: Sequence[int], seed: int, embed: int = 16,
                 hidden: Sequence[int] = (128, 64, 32)) -> dict:
@@ -112,10 +114,18 @@ def adamw(p: dict, g: dict, state: dict, lr: float, step: int, wd: float = 1e-4,
         p[k] -= lr * (mhat / (np.sqrt(vhat) + eps) + wd * p[k])
 
 
-def _arrays(pdf: pd.DataFrame):
-    xn = np.vstack(pdf["numerics"].to_numpy()).astype(np.float64)
-    xc = np.vstack(pdf["categories"].to_numpy()).astype(np.int64)
-    return xn, xc
+def _matrix(column: pa.Array, kind: type) -> np.ndarray:
+    """A column of equally long lists as one row each."""
+    return column.flatten().to_numpy(zero_copy_only=False).astype(kind).reshape(len(column), -1)
+
+
+def _arrays(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    return _matrix(batch.column("numerics"), np.float64), _matrix(batch.column("categories"), np.int64)
+
+
+def shard_count(rows: int, least: int = 4) -> int:
+    """Shards for so many training rows: an epoch takes as long on a large table, given the cores."""
+    return max(least, math.ceil(rows / SHARD_ROWS))
 
 
 def shard_rows(rows: DataFrame, shards: int, seed: int, key: str = "loan_id") -> DataFrame:
@@ -123,38 +133,33 @@ def shard_rows(rows: DataFrame, shards: int, seed: int, key: str = "loan_id") ->
     return rows.repartition(shards, (key_hash(seed, "shard", F.col(key)) % shards).alias("_s"))
 
 
+def _mini_batches(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Numerics, categories and labels of ``size`` rows at a time; the last may have fewer."""
+    left = None
+    for batch in batches:
+        part = (*_arrays(batch), batch.column("label").to_numpy(zero_copy_only=False).astype(np.float64))
+        if left is not None and len(left[2]):
+            part = tuple(np.concatenate(pair) for pair in zip(left, part))
+        full = len(part[2]) // size * size
+        for start in range(0, full, size):
+            yield tuple(x[start : start + size] for x in part)
+        left = tuple(x[full:] for x in part)
+    if left is not None and len(left[2]):
+        yield left
+
+
 def train_epoch(rows: DataFrame, params: dict, epoch: int, lr: float, pos_weight: float, seed: int,
                 batch: int = 256, dropout: float = 0.2, key: str = "loan_id") -> tuple[dict, float, int]:
     """One data-parallel epoch; returns averaged weights, mean loss and rows seen."""
     names = sorted(params)
     shapes = {k: params[k].shape for k in names}
     order = rows.sortWithinPartitions(key_hash(seed, f"epoch{epoch}", F.col(key)))
-    schema = T.StructType([T.StructField("n", T.LongType()), T.StructField("loss", T.DoubleType()),
-                           T.StructField("w", T.ArrayType(T.DoubleType()))])
 
     def run(batches):
         p = {k: v.copy() for k, v in params.items()}
         state, step, n, total = {}, 0, 0, 0.0
         rng = np.random.default_rng([seed, epoch])
-        carry = None
-        for pdf in batches:
-            if carry is not None:
-                pdf = pd.concat([carry, pdf], ignore_index=True)
-            full = (len(pdf) // batch) * batch
-            carry = pdf.iloc[full:] if full < len(pdf) else None
-            for start in range(0, full, batch):
-                chunk = pdf.iloc[start:start + batch]
-                xn, xc = _arrays(chunk)
-                y = chunk["label"].to_numpy().astype(np.float64)
-                logit, cache = forward(p, xn, xc, rng, dropout)
-                loss, dlogit = loss_and_grad(logit, y, pos_weight)
-                step += 1
-                adamw(p, backward(p, cache, xc, dlogit), state, lr, step)
-                n += len(y)
-                total += float(loss.sum())
-        if carry is not None and len(carry):
-            xn, xc = _arrays(carry)
-            y = carry["label"].to_numpy().astype(np.float64)
+        for xn, xc, y in _mini_batches(batches, batch):
             logit, cache = forward(p, xn, xc, rng, dropout)
             loss, dlogit = loss_and_grad(logit, y, pos_weight)
             step += 1
@@ -162,35 +167,35 @@ def train_epoch(rows: DataFrame, params: dict, epoch: int, lr: float, pos_weight
             n += len(y)
             total += float(loss.sum())
         if n:
-            yield pd.DataFrame({"n": [n], "loss": [total],
-                                "w": [np.concatenate([p[k].reshape(-1) for k in names]).tolist()]})
+            weights = np.concatenate([p[k].reshape(-1) for k in names])
+            yield pa.RecordBatch.from_arrays([pa.array([n]), pa.array([total]), pa.array([weights])], ["n", "loss", "w"])
 
-    parts = order.select(key, "numerics", "categories", "label").mapInPandas(run, schema).collect()
-    n_all = sum(r["n"] for r in parts)
+    parts = order.select(key, "numerics", "categories", "label").mapInArrow(run, "n long, loss double, w array<double>").toArrow()
+    sizes = parts["n"].to_numpy()
+    n_all = int(sizes.sum())
     avg = np.zeros(sum(int(np.prod(shapes[k])) for k in names))
-    for r in parts:
-        avg += np.asarray(r["w"]) * (r["n"] / n_all)
+    for size, weights in zip(sizes, parts["w"]):
+        avg += weights.values.to_numpy() * (size / n_all)
     out, pos = {}, 0
     for k in names:
         size = int(np.prod(shapes[k]))
         out[k] = avg[pos:pos + size].reshape(shapes[k])
         pos += size
-    return out, sum(r["loss"] for r in parts) / max(n_all, 1), n_all
+    return out, sum(parts["loss"].to_pylist()) / max(n_all, 1), n_all
 
 
-def score(rows: DataFrame, params: dict, key: str = "loan_id") -> DataFrame:
-    """(key, p) by a forward pass over each Arrow batch."""
-    schema = T.StructType([T.StructField(key, T.LongType()), T.StructField("p", T.DoubleType())])
+def score(rows: DataFrame, params: dict, key: str = "loan_id", keep: Sequence[str] = ()) -> DataFrame:
+    """(key, p) and the columns ``keep``, by a forward pass over each Arrow batch."""
+    names = [key, *keep]
+    schema = T.StructType([rows.schema[c] for c in names] + [T.StructField("p", T.DoubleType())])
 
     def run(batches):
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            xn, xc = _arrays(pdf)
-            logit, _ = forward(params, xn, xc)
-            yield pd.DataFrame({key: pdf[key].to_numpy(), "p": 1 / (1 + np.exp(-logit))})
-
-    return rows.select(key, "numerics", "categories").mapInPandas(run, schema)
+        for batch in batches:
+            if batch.num_rows:
+                logit, _ = forward(params, *_arrays(batch))
+                yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in names], pa.array(1 / (1 + np.exp(-logit)))], [*names, "p"])
+
+    return rows.select(*names, "numerics", "categories").mapInArrow(run, schema)
 
 
 def params_frame(spark, params: dict) -> DataFrame:

@@ -36,27 +36,27 @@ def _cardinalities(spark: SparkSession, base_dir: str) -> list[int]:
     return [int(sizes.get(c, 0)) + 1 for c in prep.CATEGORICAL_FEATURES]
 
 
-def mlp_training(spark: SparkSession, base_dir: str, epochs: int = 80, patience: int = 10, shards: int = 4,
+def mlp_training(spark: SparkSession, base_dir: str, epochs: int = 80, patience: int = 10, shards: int | None = None,
                  seed: int = SEED, out_dir: str | None = None) -> DataFrame:
     """Train the embedding MLP on a stratified 70/10/20 split with early stopping
     on validation PR-AUC; save the best weights and write test scores. Returns
-    the epoch history."""
+    the epoch history. Large tables are trained in more ``shards``."""
     enc = _encoded(spark, base_dir).filter(F.col("label").isNotNull())
     ranked = splits.ranked(enc, ["label"], "loan_id", seed, "mlp")
     part = F.when(F.col("rank") < F.round(F.col("stratum_n") * 0.2), "test").when(
         F.col("rank") < F.round(F.col("stratum_n") * 0.3), "validation").otherwise("train")
     data = ranked.withColumn("part", part).drop("rank", "stratum_n").cache()
-    train = neural.shard_rows(data.filter(F.col("part") == "train"), shards, seed).cache()
-    val = data.filter(F.col("part") == "validation").cache()
+    train = data.filter(F.col("part") == "train")
     counts = {r["label"]: r["n"] for r in train.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
+    train = neural.shard_rows(train, shards or neural.shard_count(sum(counts.values())), seed).cache()
+    val = data.filter(F.col("part") == "validation").cache()
     pos_weight = counts.get(0, 0) / max(counts.get(1, 0), 1)
     params = neural.init_params(len(prep.ENCODED_NUMERIC), _cardinalities(spark, base_dir), seed)
     best, best_ap, since, history = params, -1.0, 0, []
     for epoch in range(1, epochs + 1):
         lr = 1e-3 * 0.5 * (1 + math.cos(math.pi * (epoch - 1) / epochs))
         params, loss, _ = neural.train_epoch(train, params, epoch, lr, pos_weight, seed)
-        m = ranking_metrics(neural.score(val, params).join(val.select("loan_id", F.col("label").alias("y")), "loan_id"),
-                            []).first()
+        m = ranking_metrics(neural.score(val, params, keep=["label"]).withColumnRenamed("label", "y"), []).first()
         ap, roc = m["pr_auc"], m["roc_auc"]
         history.append((epoch, float(loss), ap, roc))
         if ap is not None and ap > best_ap + 1e-4:

@@ -2,6 +2,7 @@
 few rows, and distributed scoring equal to a local forward pass."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from riskframe.operators import neural
@@ -60,3 +61,17 @@ def test_distributed_score_equals_local_forward(spark):
     got = {r["loan_id"]: r["p"] for r in neural.score(rows, p).collect()}
     local = 1 / (1 + np.exp(-neural.forward(p, xn.astype(np.float32).astype(np.float64), xc)[0]))
     assert [got[i] for i in range(50)] == pytest.approx(list(local), rel=1e-12)
+
+
+def test_large_tables_are_trained_in_more_shards():
+    assert neural.shard_count(40_000) == 4
+    assert neural.shard_count(4_000_000) == 10 * neural.shard_count(400_000)
+
+
+def test_mini_batches_run_on_over_arrow_batches():
+    xn, xc, y = _batch(n=50)
+    rows = pa.table({"numerics": list(xn), "categories": list(xc), "label": y})
+    got = list(neural._mini_batches(iter(rows.to_batches(max_chunksize=7)), 16))
+    assert [len(part[2]) for part in got] == [16, 16, 16, 2]
+    for i, whole in enumerate((xn, xc, y)):
+        assert (np.concatenate([part[i] for part in got]) == whole).all()
