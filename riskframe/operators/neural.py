@@ -60,8 +60,8 @@ def forward(p: dict, xn: np.ndarray, xc: np.ndarray, rng=None, dropout: float =
         a = np.maximum(z, 0)
         mask = None
         if rng is not None and dropout > 0:
-            mask = (rng.random(a.shape) >= dropout) / (1 - dropout)
-            a = a * mask
+            mask = (rng.random(a.shape, a.dtype) >= dropout) * a.dtype.type(1 / (1 - dropout))
+            a *= mask
         cache.append((a, z, mask))
         h = a
     raise ValueError("network without layers")
@@ -87,9 +87,10 @@ def backward(p: dict, cache, xc: np.ndarray, dlogit: np.ndarray) -> dict:
     embed = p["emb0"].shape[1] if n_cat else 0
     n_num = cache[0][0].shape[1] - embed * n_cat
     for i in range(n_cat):
-        ge = np.zeros_like(p[f"emb{i}"])
-        np.add.at(ge, np.clip(xc[:, i], 0, ge.shape[0] - 1), delta[:, n_num + i * embed: n_num + (i + 1) * embed])
-        g[f"emb{i}"] = ge
+        table = p[f"emb{i}"]
+        cells = np.clip(xc[:, i], 0, len(table) - 1)[:, None] * embed + np.arange(embed)
+        part = delta[:, n_num + i * embed: n_num + (i + 1) * embed]
+        g[f"emb{i}"] = np.bincount(cells.ravel(), part.ravel(), table.size).reshape(table.shape).astype(table.dtype)
     return g
 
 
@@ -108,7 +109,7 @@ def adamw(p: dict, g: dict, state: dict, lr: float, step: int, wd: float = 1e-4,
         m *= b1
         m += (1 - b1) * g[k]
         v *= b2
-        v += (1 - b2) * g[k] ** 2
+        v += (1 - b2) * g[k] * g[k]
         mhat = m / (1 - b1 ** step)
         vhat = v / (1 - b2 ** step)
         p[k] -= lr * (mhat / (np.sqrt(vhat) + eps) + wd * p[k])
@@ -150,25 +151,33 @@ def _mini_batches(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tupl
 
 def train_epoch(rows: DataFrame, params: dict, epoch: int, lr: float, pos_weight: float, seed: int,
                 batch: int = 256, dropout: float = 0.2, key: str = "loan_id") -> tuple[dict, float, int]:
-    """One data-parallel epoch; returns averaged weights, mean loss and rows seen."""
+    """One data-parallel epoch; returns averaged weights, mean loss and rows seen.
+
+    Steps are taken in single precision, as is usual for networks, and the
+    weights of all layers lie in one vector, so that a step updates them at once."""
     names = sorted(params)
     shapes = {k: params[k].shape for k in names}
     order = rows.sortWithinPartitions(key_hash(seed, f"epoch{epoch}", F.col(key)))
 
     def run(batches):
-        p = {k: v.copy() for k, v in params.items()}
+        weights, start = np.concatenate([params[k].reshape(-1) for k in names]).astype(np.float32), 0
+        p = {}
+        for k in names:
+            p[k] = weights[start : start + params[k].size].reshape(shapes[k])
+            start += params[k].size
         state, step, n, total = {}, 0, 0, 0.0
         rng = np.random.default_rng([seed, epoch])
         for xn, xc, y in _mini_batches(batches, batch):
+            xn, y = xn.astype(np.float32), y.astype(np.float32)
             logit, cache = forward(p, xn, xc, rng, dropout)
             loss, dlogit = loss_and_grad(logit, y, pos_weight)
             step += 1
-            adamw(p, backward(p, cache, xc, dlogit), state, lr, step)
+            grads = backward(p, cache, xc, dlogit)
+            adamw({"all": weights}, {"all": np.concatenate([grads[k].reshape(-1) for k in names])}, state, lr, step)
             n += len(y)
-            total += float(loss.sum())
+            total += float(loss.sum(dtype=np.float64))
         if n:
-            weights = np.concatenate([p[k].reshape(-1) for k in names])
-            yield pa.RecordBatch.from_arrays([pa.array([n]), pa.array([total]), pa.array([weights])], ["n", "loss", "w"])
+            yield pa.RecordBatch.from_arrays([pa.array([n]), pa.array([total]), pa.array([weights.astype(np.float64)])], ["n", "loss", "w"])
 
     parts = order.select(key, "numerics", "categories", "label").mapInArrow(run, "n long, loss double, w array<double>").toArrow()
     sizes = parts["n"].to_numpy()

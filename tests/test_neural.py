@@ -75,3 +75,13 @@ def test_mini_batches_run_on_over_arrow_batches():
     assert [len(part[2]) for part in got] == [16, 16, 16, 2]
     for i, whole in enumerate((xn, xc, y)):
         assert (np.concatenate([part[i] for part in got]) == whole).all()
+
+
+def test_steps_stay_in_single_precision():
+    xn, xc, y = _batch()
+    xn, y = xn.astype(np.float32), y.astype(np.float32)
+    p = {k: v.astype(np.float32) for k, v in neural.init_params(4, [3, 3], seed=5).items()}
+    logit, cache = neural.forward(p, xn, xc, np.random.default_rng(1), 0.2)
+    _, dlogit = neural.loss_and_grad(logit, y, 2.0)
+    grads = neural.backward(p, cache, xc, dlogit)
+    assert {a.dtype for a in (logit, dlogit, *grads.values())} == {np.dtype(np.float32)}
