@@ -4,7 +4,7 @@ validation scores, by population stability index.
 The baseline is static: per run, the distinct interpolated deciles of its
 validation scores (outer edges infinite, bins left-closed) and the validation
 share of each bin. The stream drops null scores and repeated score_ids
-(state keyed by score_id), bins each test score against its run's edges and
+(state keyed by the score_id of test scores), bins each test score against its run's edges and
 keeps per (run, UTC day, bin) counts as streaming state in update mode, so a
 late row updates its own day. Every batch merges the changed counts into a
 small counts table; PSI per (run, day) is computed from that table.
@@ -12,6 +12,7 @@ small counts table; PSI per (run, day) is computed from that table.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -51,11 +52,14 @@ def psi_by_day(counts: DataFrame, shares: DataFrame) -> DataFrame:
 
 def run_drift(spark: SparkSession, source: str, validation: DataFrame, table: str, checkpoint: str,
               files_per_batch: int | None = None) -> DataFrame:
+    validation = validation.select("run_id", "score").persist(StorageLevel.MEMORY_AND_DISK)  # read for the edges and for the shares
     edges, shares = baseline(validation)
-    edges = small_side(edges.cache())
+    edges, shares = small_side(edges.cache()), small_side(shares.cache())
+    validation.unpersist()
     stream = stream_source(spark, source, MODEL_SCORES, files_per_batch)
-    s = stream.filter(F.col("score").isNotNull() & ~F.isnan("score")).dropDuplicates(["score_id"]).filter(
-        F.col("split") == "test")
+    # Copies of a score share its split, so only ids of test scores need remembering.
+    s = stream.filter((F.col("split") == "test") & F.col("score").isNotNull() & ~F.isnan("score")).select(
+        "score_id", "run_id", "score", "scored_at").dropDuplicates(["score_id"])
     binned = s.join(edges, "run_id").withColumn("bin", F.size(F.filter("inner", lambda x: x <= F.col("score"))))
     counts = binned.groupBy("run_id", F.to_date("scored_at").alias("day"), "bin").agg(F.count(F.lit(1)).alias("n"))
 

@@ -18,3 +18,12 @@ def test_new_files_are_merged_in_one_batch(spark, small_dir, tmp_path, job, name
     whole = job(spark, small_dir, str(tmp_path / "whole"))
     assert got.count() == whole.count() > 0
     assert len(versions(spark, f"{out}/{table}")) == 1
+
+
+def test_drift_remembers_only_ids_of_test_scores(spark, small_dir, tmp_path):
+    streams.score_drift_stream(spark, small_dir, str(tmp_path))
+    checkpoint = f"{tmp_path}/checkpoint"
+    known = {r.operatorName: r.operatorId for r in spark.read.format("state-metadata").load(checkpoint).collect()}
+    held = spark.read.format("statestore").option("operatorId", known["dedupe"]).load(checkpoint).count()
+    scores = spark.read.parquet(os.path.join(small_dir, "model_scores.parquet"))
+    assert held == scores.filter("split = 'test' AND score IS NOT NULL AND NOT isnan(score)").select("score_id").distinct().count()
