@@ -60,7 +60,7 @@ def forward(p: dict, xn: np.ndarray, xc: np.ndarray, rng=None, dropout: float =
         a = np.maximum(z, 0)
         mask = None
         if rng is not None and dropout > 0:
-            mask = (rng.random(a.shape, a.dtype) >= dropout) * a.dtype.type(1 / (1 - dropout))
+            mask = (rng.random(a.shape) >= dropout) * a.dtype.type(1 / (1 - dropout))
             a *= mask
         cache.append((a, z, mask))
         h = a
