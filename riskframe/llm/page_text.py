@@ -3,11 +3,12 @@
 A page's markup says for most blocks of text what they are: part of the article
 (``article``, ``main``), or menu, footer, advert, form, comment and the like.
 Blocks that the markup leaves open are decided by the other pages of the host.
-Their words are laid end to end and all suffixes of that stream are sorted;
-passages that come again on another page then stand side by side. Such passages
-are boilerplate and are cut out, and what is unique to a page stays. A page with
-a marked article gives that article whole, even if other pages repeat parts of
-it.
+The words of all blocks outside articles, menus and adverts too, are laid end to
+end and all suffixes of that stream are sorted; passages that come again on
+another page then stand side by side. Such passages are boilerplate and are cut
+out, and what is unique to a page stays, unless the markup says that it isn't
+part of the article. A marked article stays whole, even if other pages repeat
+parts of it.
 
 Only repeats of at least ``LONG_WORDS`` words count, so suffixes need sorting by
 so many words only. That takes a few rounds of doubling: the order by the first
@@ -34,6 +35,8 @@ from riskframe.operators.cumulative import small_side
 LONG_WORDS = 8
 # Pages of one host whose words one task sorts; those of a larger host are spread over all tasks.
 STREAM_PAGES = 2000
+# So many pages' own text outside articles is sent to all tasks at most.
+SMALL_PAGES = 1000
 
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -53,6 +56,8 @@ ASIDE_NAMES = re.compile(
     r"(?:[-_](?:area|bar|block|box|buttons?|container|form|inner|links?|list|posts?|section|slot|unit|wrapper|\d+))?", re.I)
 NAMES = re.compile(r"(?<![\w-])(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
+BLOCKS = pa.list_(pa.struct([("place", pa.int32()), ("text", pa.string())]))
+LEFT = "row string, left array<struct<place: int, text: string>>"
 HOST = r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)"
 
 
@@ -61,12 +66,17 @@ def _marked_aside(attributes: str) -> bool:
 
 
 def page_blocks(source: str) -> tuple[list[str], list[str]]:
-    """The blocks of text inside the page's article, and those that no mark-up tells what they are.
+    """The blocks of text inside the page's article, and those that no mark-up tells what they are."""
+    blocks = marked_blocks(source)
+    return [text for kind, text in blocks if kind == "article"], [text for kind, text in blocks if kind == "open"]
+
+
+def marked_blocks(source: str) -> list[tuple[str, str]]:
+    """All blocks of text in page order, each with what the mark-up says of it: "article", "aside" or "open".
 
     A class name alone doesn't hide the page's first article, as themes name wrappers of whole pages freely.
     """
-    article: list[str] = []
-    open_blocks: list[str] = []
+    blocks: list[tuple[str, str]] = []
     stack: list[tuple[str, bool, int]] = []  # name, in the article, aside: 1 by a class name, 2 by the element
     parts: list[str] = []
     inside, aside = False, 0
@@ -74,8 +84,8 @@ def page_blocks(source: str) -> tuple[list[str], list[str]]:
     def end_block() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
-        if text and not aside:
-            (article if inside else open_blocks).append(text)
+        if text:
+            blocks.append(("aside" if aside else "article" if inside else "open", text))
 
     at = 0
     for tag in MARKUP.finditer(source):
@@ -100,7 +110,7 @@ def page_blocks(source: str) -> tuple[list[str], list[str]]:
                 off = 2
             else:
                 off = int(name not in MAIN and name not in ("html", "body") and _marked_aside(tag["rest"]))
-            if name in MAIN and aside == 1 and not inside and not article:
+            if name in MAIN and aside == 1 and not inside and all(kind != "article" for kind, _ in blocks):
                 aside = 0
             if name in MAIN or off or name in ("div", "section", "header", "table", "ul", "ol", "body"):
                 if off and name in INLINE:
@@ -109,7 +119,7 @@ def page_blocks(source: str) -> tuple[list[str], list[str]]:
                 _, inside, aside = stack[-1]
     parts.append(source[at:])
     end_block()
-    return article, open_blocks
+    return blocks
 
 
 def repeated_words(streams: Sequence[Sequence[Sequence[str]]], long_words: int = LONG_WORDS) -> list[list[np.ndarray]]:
@@ -157,18 +167,21 @@ def repeated_words(streams: Sequence[Sequence[Sequence[str]]], long_words: int =
     return out
 
 
+def _left(texts: list[str], places: list[int | None]) -> list[dict]:
+    """The texts that have a place in the page's text and aren't empty."""
+    return [{"place": place, "text": text} for place, text in zip(places, texts) if text and place is not None]
+
+
 def _unique_text(rows: DataFrame) -> DataFrame:
-    """(row, text): ``rows`` (unit, row, blocks) without what other pages of the unit repeat."""
+    """(row, left): what other pages of the unit don't repeat of the open blocks of ``rows`` (unit, row, blocks, places)."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for unit in whole_units(batches):
             streams = [[b.split(" ") for b in blocks] for blocks in unit.column("blocks").to_pylist()]
-            texts = []
-            for blocks, flags in zip(streams, repeated_words(streams)):
-                left = [" ".join(w for w, again in zip(b, f) if not again) for b, f in zip(blocks, flags)]
-                texts.append("\n\n".join(filter(None, left)))
-            yield pa.RecordBatch.from_arrays([unit.column("row").combine_chunks(), pa.array(texts, pa.string())], ["row", "text"])
+            left = [_left([" ".join(w for w, again in zip(b, f) if not again) for b, f in zip(blocks, flags)], places)
+                    for blocks, flags, places in zip(streams, repeated_words(streams), unit.column("places").to_pylist())]
+            yield pa.RecordBatch.from_arrays([unit.column("row").combine_chunks(), pa.array(left, BLOCKS)], ["row", "left"])
 
-    return rows.repartition("unit").sortWithinPartitions("unit", "row").mapInArrow(cut, "row string, text string")
+    return rows.repartition("unit").sortWithinPartitions("unit", "row").mapInArrow(cut, LEFT)
 
 
 def _passages(rows: DataFrame) -> DataFrame:
@@ -188,11 +201,11 @@ def _passages(rows: DataFrame) -> DataFrame:
 
 
 def _unique_text_of_large_hosts(rows: DataFrame) -> DataFrame:
-    """(row, text): ``rows`` (page, row, host, blocks) without what other pages of the host repeat, with no host in one task."""
+    """(row, left), as :func:`_unique_text`, for ``rows`` (page, row, host, blocks, places), with no host in one task."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = []
-            for blocks, starts in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
+            found = []
+            for blocks, places, starts in zip(*[c.to_pylist() for c in batch.columns[1:]]):
                 again, left, at = set(starts or ()), [], 0
                 for words in (b.split(" ") for b in blocks):
                     own, end = [], 0
@@ -203,13 +216,13 @@ def _unique_text_of_large_hosts(rows: DataFrame) -> DataFrame:
                             own.append(word)
                     left.append(" ".join(own))
                     at += len(words)
-                texts.append("\n\n".join(filter(None, left)))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], ["row", "text"])
+                found.append(_left(left, places))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, BLOCKS)], ["row", "left"])
 
     passages = _passages(rows)
     shared = saved(passages.groupBy("passage").agg(F.min("page").alias("first"), F.max("page").alias("last")).where("first < last").select("passage"), "repeated-passages")
     again = passages.join(small_side(shared), "passage").groupBy("page").agg(F.collect_list("at").alias("again"))
-    return rows.join(again, "page", "left").select("row", "blocks", "again").mapInArrow(cut, "row string, text string")
+    return rows.join(again, "page", "left").select("row", "blocks", "places", "again").mapInArrow(cut, LEFT)
 
 
 def main_text(pages: DataFrame, key: str = "page_id", url: str = "url", source: str = "html") -> DataFrame:
@@ -219,29 +232,41 @@ def main_text(pages: DataFrame, key: str = "page_id", url: str = "url", source:
     without an article or a passage of their own, have an empty text. Pages
     without a host are compared with each other. Repeated rows give repeated
     results; equal rows count as one page. Other columns are left out.
+
+    Pages are parsed twice, for what surrounds the articles and for the articles,
+    so that only the first, which is short, needs storing.
     """
-    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, blocks = [], []
+            blocks, places = [], []
             for page in batch.column(2):
-                article, rest = page_blocks(page.as_py() or "")
-                texts.append("\n\n".join(article))
-                blocks.append([] if article else rest)
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string()), pa.array(blocks, pa.list_(pa.string()))], [key, url, "text", "blocks"])
+                outside = [(text, place if kind == "open" else None) for place, (kind, text) in enumerate(marked_blocks(page.as_py() or "")) if kind != "article"]
+                blocks.append([text for text, _ in outside])
+                places.append([place for _, place in outside])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(blocks, pa.list_(pa.string())), pa.array(places, pa.list_(pa.int32()))], ["row", "host", "blocks", "places"])
+
+    def articles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [[{"place": place, "text": text} for place, (kind, text) in enumerate(marked_blocks(page.as_py() or "")) if kind == "article"] for page in batch.column(3)]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(found, BLOCKS)], [key, url, "row", "article"])
 
     kind = pages.schema[key].dataType.simpleString()
-    parsed = saved(pages.select(key, F.col(url).cast("string").alias(url), F.col(source).cast("string").alias("html")).mapInArrow(parse, f"`{key}` {kind}, `{url}` string, text string, blocks array<string>"), "pages")
-    name = F.sha2(F.concat_ws("\n", F.col(key).cast("string"), F.coalesce(url, F.lit("")), F.array_join("blocks", "\n")), 256)
+    named = pages.select(key, F.col(url).cast("string").alias(url), F.col(source).cast("string").alias("html"))
+    texts = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in (key, url, "html")]
+    named = named.select(key, url, F.sha2(F.concat_ws("\n", *texts), 256).alias("row"), "html")
     host = F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), HOST, 1))
-    open_pages = parsed.where(F.size("blocks") > 0).select(name.alias("row"), host.alias("host"), "blocks").distinct()
-    open_pages = saved(open_pages.withColumn("page", F.monotonically_increasing_id()), "open-pages")
-    if open_pages.isEmpty():
-        return parsed.select(key, url, "text", F.length("text").cast("long").alias("n_chars"))
-    large = saved(open_pages.groupBy("host").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > STREAM_PAGES).select("host"), "large-hosts")
-    unique = _unique_text(open_pages.join(small_side(large), "host", "left_anti").select(F.xxhash64("host").alias("unit"), "row", "blocks"))
+    around = named.select("row", host.alias("host"), "html").mapInArrow(surroundings, "row string, host string, blocks array<string>, places array<int>")
+    around = saved(around.where(F.size("blocks") > 0).withColumn("page", F.monotonically_increasing_id()), "surroundings")
+    once = around.groupBy("row").agg(F.min("page").alias("page"))
+    if once.count() < around.count():
+        around = saved(around.join(once, ["row", "page"], "left_semi"), "surroundings")
+    large = saved(around.groupBy("host").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > STREAM_PAGES).select("host"), "large-hosts")
+    unique = _unique_text(around.join(small_side(large), "host", "left_anti").select(F.xxhash64("host").alias("unit"), "row", "blocks", "places"))
     if not large.isEmpty():
-        unique = unique.union(_unique_text_of_large_hosts(open_pages.join(small_side(large), "host", "left_semi")))
-    unique = unique.select("row", F.col("text").alias("_unique"))
-    joined = parsed.withColumn("row", F.when(F.size("blocks") > 0, name)).join(unique, "row", "left")
-    text = F.coalesce("_unique", "text")
-    return joined.select(key, url, text.alias("text"), F.length(text).cast("long").alias("n_chars"))
+        unique = unique.union(_unique_text_of_large_hosts(around.join(small_side(large), "host", "left_semi")))
+    unique = saved(unique.where(F.size("left") > 0), "unique-blocks")
+    parsed = named.mapInArrow(articles, f"`{key}` {kind}, `{url}` string, row string, article array<struct<place: int, text: string>>")
+    # In page order: structs sort by place.
+    blocks = F.when(F.col("left").isNull(), F.col("article")).otherwise(F.array_sort(F.concat("article", "left")))
+    text = F.array_join(F.transform(blocks, lambda b: b["text"]), "\n\n")
+    return parsed.join(small_side(unique, SMALL_PAGES), "row", "left").select(key, url, text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))

@@ -209,6 +209,19 @@ def test_large_hosts_lose_what_two_pages_share(spark, monkeypatch):
     assert got == {i: f"own{i} end{i}" for i in range(40)} | {40: f"{line(0)}\n\nall rights"}
 
 
+def test_blocks_beside_an_article_are_compared_across_pages(spark, monkeypatch):
+    # Made-up pages: a lead before the article is the page's own; a notice is marked as one on a single page only.
+    notice = "this site is kept by volunteers and lives on gifts"
+    rows = [(i, f"http://a.example/{i}", f"<nav>menu{i}</nav><div>lead {i}</div><article>shared<p>text {i}</article><div>{notice}</div>") for i in range(3)]
+    rows += [(3, "http://a.example/3", f"<article>shared</article><footer>{notice}</footer>"), (4, "http://b.example/", f"<p>{notice}"), (5, None, None)]
+    rows += [(6, "http://c.example/1", f"<p>own<p>{notice}"), (7, "http://c.example/2", f"<article>a</article><footer>{notice}</footer>")]
+    want = {i: f"lead {i}\n\nshared\n\ntext {i}" for i in range(3)} | {3: "shared", 4: notice, 5: "", 6: "own", 7: "a"}
+    for size in (2000, 1):
+        monkeypatch.setattr(page_text, "STREAM_PAGES", size)
+        got = page_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+        assert {r.page_id: r.text for r in got} == want
+
+
 def test_tool_calls(spark):
     calls = spark.createDataFrame([(1, 2, "b", "f", '{"x": "$a"}'), (1, 1, "a", "f", '{ "y":1, "x":"q" }'), (1, 3, "c", "f", '{"x":"$d"}'), (1, 4, "d", "g", "junk $c"), (1, 5, None, "f", None)],
                                   "conv_id long, turn long, call_id string, name string, arguments string")
