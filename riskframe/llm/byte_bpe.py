@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+from array import array
 from collections.abc import Iterator, Mapping, Sequence
 
 import ahocorasick
@@ -25,7 +26,10 @@ from riskframe.llm.words import small_batches
 
 # No byte is written as this character, so no token reaches over it.
 BETWEEN = "Ā"
-MOST_PAIRS = 200_000
+# Remembered answers about pairs of tokens, 8 bytes each; a later pair takes the place of an earlier one.
+PAIR_SLOTS = 262_139
+# Pieces encoded at once: a slice of new words would otherwise take tens of MB for its positions.
+PIECES_AT_ONCE = 2048
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -46,7 +50,7 @@ class BytePairCodec:
         self.merged: dict[tuple[int, int], int] = {}
         self.halves: list[tuple[int, int]] = [(i, i) for i in range(size)]
         self.shorter = [-1] * size
-        self.fits: dict[tuple[int, int], bool] = {}
+        self.fits = array("q", [-1]) * PAIR_SLOTS
         for rank, token in enumerate(self.tokens):
             if not token:
                 continue
@@ -59,7 +63,6 @@ class BytePairCodec:
                     self.merged[pair] = rank
                     self.halves[rank] = pair
                     break
-        self.fits.clear()
         self.longest.make_automaton()
 
     def _neighbours(self, left: int, right: int) -> bool:
@@ -83,14 +86,17 @@ class BytePairCodec:
                 before, right = right + 1, self.halves[right][0]
 
     def _can_follow(self, left: int, right: int) -> bool:
-        if (known := self.fits.get((left, right))) is None:
-            if len(self.fits) >= MOST_PAIRS:
-                self.fits.clear()
-            known = self.fits[left, right] = self._neighbours(left, right)
-        return known
+        pair = left * len(self.tokens) + right
+        slot = pair % PAIR_SLOTS
+        if self.fits[slot] >> 1 != pair:
+            self.fits[slot] = pair << 1 | self._neighbours(left, right)
+        return bool(self.fits[slot] & 1)
 
     def encode_pieces(self, pieces: Sequence[str]) -> list[np.ndarray]:
         """Token ids of each piece."""
+        return [ids for first in range(0, len(pieces), PIECES_AT_ONCE) for ids in self._encoded(pieces[first : first + PIECES_AT_ONCE])]
+
+    def _encoded(self, pieces: Sequence[str]) -> list[np.ndarray]:
         raw = [p.encode() for p in pieces]
         best: dict[int, int] = {}
         for end, (reach, rank) in self.longest.iter(BETWEEN.join(x.decode("latin-1") for x in raw)):

@@ -108,7 +108,7 @@ class PieceCodes:
         self.begins = np.insert(self.begins, at, np.concatenate(([len(self.codes)], ends[:-1])))
         self.ends = np.insert(self.ends, at, ends)
         self.hashes = np.insert(self.hashes, at, hashes)
-        self.codes = np.concatenate([self.codes, *codes]).astype(np.uint32)
+        self.codes = np.concatenate([self.codes, *codes], dtype=np.uint32)
 
     def _forget(self) -> None:
         last = np.partition(self.ends, MOST_REMEMBERED // 2)[MOST_REMEMBERED // 2]

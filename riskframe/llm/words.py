@@ -73,10 +73,14 @@ def slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, in
 
 
 def small_batches(batches: Iterator[pa.RecordBatch], column: int = -1) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of one slice of text each, so that results are passed on before the next slice."""
+    """The same rows in batches of one slice of text each, so that results are passed on before the next slice.
+
+    Arrow keeps the memory of earlier batches for later ones; it is given back, so that a worker stays small.
+    """
     for batch in batches:
         for first, end, _, _ in slices(batch.column(column % batch.num_columns)):
             yield batch.slice(first, end - first)
+        pa.default_memory_pool().release_unused()
 
 
 def word_bounds(data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

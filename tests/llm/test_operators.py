@@ -1,6 +1,7 @@
 """Operators against plain versions, round trips and held-out labels; all rows are made up for the tests."""
 
 import os
+import pickle
 import random
 import zlib
 
@@ -12,7 +13,7 @@ import tokenizers
 
 import corpus_pipeline
 import plain
-from riskframe.llm import contamination, jaccard, page_text, pieces, private_data, queries
+from riskframe.llm import byte_bpe, contamination, jaccard, page_text, pieces, private_data, queries
 from riskframe.llm.byte_bpe import BytePairCodec, encode_documents, read_ranks
 from riskframe.llm.contamination import find_passages
 from riskframe.llm.jaccard import jaccard_groups
@@ -98,6 +99,19 @@ def test_byte_bpe_equals_library(docs):
     assert [codec.decode(x).decode() for x in codec.encode_pieces(odd)] == odd
 
 
+def test_encoder_stays_as_large_as_it_was(monkeypatch):
+    ranks = read_ranks(queries.tokenizer_file(queries.RANKS))
+    words = [f" {a}{b}" for a in ("pre", "over", "Zug", "été", "xq") for b in ("mium", "flow", "führer", "7", "zzyx", "ally") for _ in range(2)]
+    codec = BytePairCodec(ranks)
+    before = len(pickle.dumps(codec))
+    plenty = [x.tolist() for x in codec.encode_pieces(words)]
+    assert len(pickle.dumps(codec)) == before
+    # Answers that push each other out, and pieces encoded a few at a time, give the same tokens.
+    monkeypatch.setattr(byte_bpe, "PAIR_SLOTS", 2)
+    monkeypatch.setattr(byte_bpe, "PIECES_AT_ONCE", 7)
+    assert [x.tolist() for x in BytePairCodec(ranks).encode_pieces(words)] == plenty
+
+
 def test_pieces_are_tokenised_anew_when_forgotten(monkeypatch):
     monkeypatch.setattr(pieces, "MOST_REMEMBERED", 5)
     codes = pieces.PieceCodes(lambda found: [np.frombuffer(x.encode("utf-32-le"), np.uint32) for x in found])
