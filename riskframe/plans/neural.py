@@ -36,6 +36,14 @@ def _cardinalities(spark: SparkSession, base_dir: str) -> list[int]:
     return [int(sizes.get(c, 0)) + 1 for c in prep.CATEGORICAL_FEATURES]
 
 
+def validation_metrics(val: DataFrame, params: dict) -> tuple[float | None, float | None]:
+    """PR-AUC and ROC-AUC on encoded loans. The metrics read the scores several times, so these are kept meanwhile."""
+    scores = neural.score(val, params, keep=["label"]).withColumnRenamed("label", "y").cache()
+    m = ranking_metrics(scores, []).first()
+    scores.unpersist()
+    return m["pr_auc"], m["roc_auc"]
+
+
 def mlp_training(spark: SparkSession, base_dir: str, epochs: int = 80, patience: int = 10, shards: int | None = None,
                  seed: int = SEED, out_dir: str | None = None) -> DataFrame:
     """Train the embedding MLP on a stratified 70/10/20 split with early stopping
@@ -48,16 +56,17 @@ def mlp_training(spark: SparkSession, base_dir: str, epochs: int = 80, patience:
     data = ranked.withColumn("part", part).drop("rank", "stratum_n").cache()
     train = data.filter(F.col("part") == "train")
     counts = {r["label"]: r["n"] for r in train.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
-    train = neural.shard_rows(train, shards or neural.shard_count(sum(counts.values())), seed).cache()
-    val = data.filter(F.col("part") == "validation").cache()
+    shards = shards or neural.shard_count(sum(counts.values()))
+    train = neural.shard_rows(train, shards, seed).cache()
+    # Every epoch scores these loans, so they lie in as few partitions as there are shards.
+    val = data.filter(F.col("part") == "validation").coalesce(shards).cache()
     pos_weight = counts.get(0, 0) / max(counts.get(1, 0), 1)
     params = neural.init_params(len(prep.ENCODED_NUMERIC), _cardinalities(spark, base_dir), seed)
     best, best_ap, since, history = params, -1.0, 0, []
     for epoch in range(1, epochs + 1):
         lr = 1e-3 * 0.5 * (1 + math.cos(math.pi * (epoch - 1) / epochs))
         params, loss, _ = neural.train_epoch(train, params, epoch, lr, pos_weight, seed)
-        m = ranking_metrics(neural.score(val, params, keep=["label"]).withColumnRenamed("label", "y"), []).first()
-        ap, roc = m["pr_auc"], m["roc_auc"]
+        ap, roc = validation_metrics(val, params)
         history.append((epoch, float(loss), ap, roc))
         if ap is not None and ap > best_ap + 1e-4:
             best, best_ap, since = params, ap, 0

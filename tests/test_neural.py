@@ -6,6 +6,7 @@ import pyarrow as pa
 import pytest
 
 from riskframe.operators import neural
+from riskframe.plans.neural import validation_metrics
 
 
 def _batch(seed=0, n=32):
@@ -85,3 +86,27 @@ def test_steps_stay_in_single_precision():
     _, dlogit = neural.loss_and_grad(logit, y, 2.0)
     grads = neural.backward(p, cache, xc, dlogit)
     assert {a.dtype for a in (logit, dlogit, *grads.values())} == {np.dtype(np.float32)}
+
+
+def test_validation_loans_are_scored_once_per_epoch(spark, monkeypatch):
+    xn, xc, y = _batch(n=60)
+    rows = spark.createDataFrame([(i, [float(v) for v in a], [int(v) for v in b], int(c)) for i, (a, b, c) in enumerate(zip(xn, xc, y))],
+                                 "loan_id long, numerics array<float>, categories array<bigint>, label int")
+    scored, score = spark.sparkContext.accumulator(0), neural.score
+
+    def counted(*args, **kwargs):
+        def count(batches):
+            for batch in batches:
+                scored.add(batch.num_rows)
+                yield batch
+
+        found = score(*args, **kwargs)
+        return found.mapInArrow(count, found.schema)
+
+    monkeypatch.setattr(neural, "score", counted)
+    p = neural.init_params(4, [3, 3], seed=6)
+    ap, roc = validation_metrics(rows, p)
+    assert scored.value == len(y)
+    logit = neural.forward(p, xn.astype(np.float32).astype(np.float64), xc)[0]
+    assert roc == pytest.approx((logit[y == 1][:, None] > logit[y == 0]).mean())
+    assert 0 < ap <= 1
